@@ -35,3 +35,21 @@ def mean_half_up(values: Column, places: int = 2) -> Column:
 def decimal_sum(values: Column, precision: int = 25, scale: int = 2) -> Column:
     """Exact sum of a decimal column as ``decimal(precision, scale)`` (an aggregate)."""
     return F.sum(values).cast(f"decimal({precision},{scale})")
+
+
+def divide_half_up(num: Column, den: Column, places: int = 2) -> Column:
+    """``round_half_up(num / den, places)`` exactly, as ``decimal(38, places)``.
+
+    ``num`` is a decimal with at most 6 places (or integral) and ``den`` a
+    count; halves round away from zero. Null when ``den`` is 0 or null.
+    With ``n = |num| * 10**(places + 6)`` (an integer), the result is
+    ``floor((2n + den * 10**6) / (2 * den * 10**6)) / 10**places``.
+    """
+    scale = 10 ** places
+    n = (F.abs(num).cast("decimal(38,6)") * F.lit(scale * 1_000_000)).cast("decimal(38,0)")
+    den = den.cast("decimal(38,0)")
+    x = n * F.lit(2) + den * F.lit(1_000_000)
+    d = den * F.lit(2_000_000)
+    q = (x - F.pmod(x, d)) / d
+    signed = F.when(num < 0, -q).otherwise(q)
+    return F.when(den > 0, (signed / F.lit(scale)).cast(f"decimal(38,{places})"))

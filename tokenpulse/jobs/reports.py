@@ -8,13 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenpulse.jobs.inputs import sites, stored_clickstream, stored_conversions, stored_registrations
-from tokenpulse.plans import funnels
+from tokenpulse.plans import business, funnels, health, realtime
+from tokenpulse.sources import tables
 
 # Columns each family of reports reads from the stored tables.
-CE_TRAFFIC = ["session_id", "timestamp", "event_type", "page_type", "ico_website_id",
+CE_TRAFFIC = ["session_id", "user_id", "timestamp", "event_type", "page_type", "ico_website_id",
               "ico_website_name", "country", "device_type", "page_load_time"]
+CE_LANDING = ["event_id", "timestamp", "event_type", "ico_website_id", "country", "created_at"]
 REG_SITE = ["user_id", "ico_website_id"]
+REG_TIME = ["user_id", "timestamp", "created_at"]
 CONV_VALUE = ["user_id", "conversion_type", "amount_usd"]
+CONV_TIME = ["user_id", "conversion_type", "amount_usd", "timestamp", "created_at"]
 
 
 def current_active_sessions(spark: SparkSession, base: str) -> DataFrame:
@@ -59,3 +63,95 @@ def session_activity(spark: SparkSession, base: str) -> DataFrame:
 
 def active_users(spark: SparkSession, base: str) -> DataFrame:
     return funnels.active_users(stored_clickstream(spark, base, CE_TRAFFIC))
+
+
+def active_users_panel(spark: SparkSession, base: str) -> DataFrame:
+    return realtime.active_users_panel(stored_clickstream(spark, base, CE_TRAFFIC))
+
+
+def events_per_second(spark: SparkSession, base: str) -> DataFrame:
+    return realtime.events_per_second(stored_clickstream(spark, base, ["timestamp"]))
+
+
+def avg_load_time_ms(spark: SparkSession, base: str) -> DataFrame:
+    return realtime.avg_load_time_ms(stored_clickstream(spark, base, ["timestamp", "page_load_time"]))
+
+
+def bounce_rate_1h(spark: SparkSession, base: str) -> DataFrame:
+    return realtime.bounce_rate_1h(
+        stored_clickstream(spark, base, ["timestamp", "event_type", "session_id"]))
+
+
+def events_by_site_5min(spark: SparkSession, base: str) -> DataFrame:
+    return realtime.events_by_site_5min(tables.metrics_5min(spark, base))
+
+
+def top_sites_24h(spark: SparkSession, base: str) -> DataFrame:
+    return realtime.top_sites_24h(sites(spark, base), stored_clickstream(spark, base, CE_TRAFFIC))
+
+
+def traffic_by_country(spark: SparkSession, base: str) -> DataFrame:
+    return realtime.traffic_by_country(stored_clickstream(spark, base, ["timestamp", "country"]))
+
+
+def traffic_by_device(spark: SparkSession, base: str) -> DataFrame:
+    return realtime.traffic_by_device(stored_clickstream(spark, base, ["timestamp", "device_type"]))
+
+
+def daily_registrations(spark: SparkSession, base: str) -> DataFrame:
+    return business.daily_registrations(stored_registrations(spark, base, REG_TIME))
+
+
+def daily_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return business.daily_revenue(stored_conversions(spark, base, CONV_TIME))
+
+
+def total_users(spark: SparkSession, base: str) -> DataFrame:
+    return business.total_users(stored_registrations(spark, base, ["user_id"]))
+
+
+def total_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return business.total_revenue(stored_conversions(spark, base, CONV_VALUE))
+
+
+def avg_revenue_per_user(spark: SparkSession, base: str) -> DataFrame:
+    return business.avg_revenue_per_user(stored_conversions(spark, base, CONV_VALUE))
+
+
+def user_conversion_rate(spark: SparkSession, base: str) -> DataFrame:
+    return business.user_conversion_rate(stored_registrations(spark, base, ["user_id"]),
+                                         stored_conversions(spark, base, CONV_VALUE))
+
+
+def site_revenue_ranking(spark: SparkSession, base: str) -> DataFrame:
+    return business.site_revenue_ranking(sites(spark, base),
+                                         stored_registrations(spark, base, REG_SITE),
+                                         stored_conversions(spark, base, CONV_VALUE))
+
+
+def revenue_by_size(spark: SparkSession, base: str) -> DataFrame:
+    return business.revenue_by_size(stored_conversions(spark, base, CONV_TIME))
+
+
+def _stored_tables(spark: SparkSession, base: str, columns: list[str]) -> dict[str, DataFrame]:
+    return {
+        "clickstream_events": stored_clickstream(spark, base, columns),
+        "user_registrations": stored_registrations(spark, base, ["user_id"] + columns),
+        "conversion_events": stored_conversions(spark, base, columns),
+    }
+
+
+def table_counts(spark: SparkSession, base: str) -> DataFrame:
+    return health.table_counts(_stored_tables(spark, base, ["created_at"]))
+
+
+def freshness_check(spark: SparkSession, base: str) -> DataFrame:
+    return health.freshness_check(_stored_tables(spark, base, ["created_at"]))
+
+
+def ingest_rate(spark: SparkSession, base: str) -> DataFrame:
+    return health.ingest_rate(stored_clickstream(spark, base, ["created_at"]))
+
+
+def recent_events(spark: SparkSession, base: str) -> DataFrame:
+    return health.recent_events(stored_clickstream(spark, base, CE_LANDING), sites(spark, base))
