@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokenpulse import schemas as S
+from tokenpulse.stored_sql import (STORED_CLICKSTREAM_CTE, STORED_CONVERSIONS_CTE,
+                                   STORED_REGISTRATIONS_CTE)
 
 
 def _arrival() -> Column:
@@ -81,3 +83,12 @@ def new_rows_only(batch: DataFrame, stored: DataFrame, key: str,
     norm = F.lower if case_insensitive else (lambda c: F.col(c))
     stored_keys = stored.select(norm(key).alias("_stored_key")).distinct()
     return (batch.join(stored_keys, norm(key) == F.col("_stored_key"), "left_anti"))
+
+
+_CE_COLS = ", ".join(S.CLICKSTREAM_FIELDS + ["created_at"])
+_REG_COLS = ", ".join(S.REGISTRATION_FIELDS + ["created_at"])
+_CONV_COLS = ", ".join(S.CONVERSION_FIELDS + ["created_at"])
+
+DEDUPE_CLICKSTREAM_SQL = f"WITH {STORED_CLICKSTREAM_CTE}\nSELECT {_CE_COLS} FROM ce"
+DEDUPE_REGISTRATIONS_SQL = f"WITH {STORED_REGISTRATIONS_CTE}\nSELECT {_REG_COLS} FROM reg"
+DEDUPE_CONVERSIONS_SQL = f"WITH {STORED_CONVERSIONS_CTE}\nSELECT {_CONV_COLS} FROM conv"
