@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenpulse.functions.numeric import mean_half_up, percent_half_up
 from tokenpulse.functions.time import DEFAULT_AS_OF, DEFAULT_UPSERT_AS_OF, MICROS, within_last
 from tokenpulse.plans.funnels import active_users
-from tokenpulse.stored_sql import STORED_CLICKSTREAM_CTE
+from tokenpulse.stored_sql import STORED_CLICKSTREAM_CTE, mean_half_up_sql
 
 SITE = "ico_website_id"
 
@@ -130,8 +130,7 @@ WITH {STORED_CLICKSTREAM_CTE},
 e AS (SELECT * FROM ce WHERE {_LAST.format(a=_AS_OF_SQL, n="24 HOUR")}),
 p AS (SELECT ico_website_id, count(*) AS total_events, count(DISTINCT session_id) AS sessions,
              count(DISTINCT user_id) AS users,
-             CAST(round(avg(CAST(CAST(page_load_time AS VARCHAR) AS DECIMAL(28,9))), 2) AS DOUBLE)
-               AS avg_load_time
+             CAST({mean_half_up_sql("page_load_time")} AS DOUBLE) AS avg_load_time
       FROM e GROUP BY ico_website_id)
 SELECT w.id AS ico_website_id, w.name, w.token_symbol,
        coalesce(p.total_events, 0) AS total_events, coalesce(p.sessions, 0) AS sessions,

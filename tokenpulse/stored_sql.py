@@ -43,3 +43,14 @@ reg AS (
 
 ALL_STORED_CTES = ",".join([STORED_CLICKSTREAM_CTE, STORED_REGISTRATIONS_CTE,
                             STORED_CONVERSIONS_CTE])
+
+
+def mean_half_up_sql(col: str, places: int = 2, when: str = "TRUE") -> str:
+    """DuckDB expression: the mean of double ``col`` over rows where ``when`` holds,
+    taken exactly in decimal and rounded half up (DuckDB's own decimal mean is a double)."""
+    v = f"CASE WHEN {when} THEN CAST(CAST({col} AS VARCHAR) AS DECIMAL(28,9)) END"
+    s = f"CAST(sum({v}) * 1000000000 AS HUGEINT)"
+    n = f"count({v})"
+    p = 10 ** places
+    return (f"(CASE WHEN {n} > 0 THEN sign({s}) * ((abs({s}) * {2 * p} + {n} * 1000000000)"
+            f" // ({n} * 2000000000)) / {p}.0 END)")
