@@ -46,7 +46,7 @@ def conversion_rate_shift_alert(spark: SparkSession, base: str) -> DataFrame:
 
 def geographic_shift_alert(spark: SparkSession, base: str) -> DataFrame:
     return alerts.geographic_shift_alert(
-        stored_clickstream(spark, base, ["timestamp", "ico_website_id", "country"]))
+        stored_clickstream(spark, base, ["timestamp", "ico_website_id", "country", "session_id"]))
 
 
 def metrics_rollup(spark: SparkSession, base: str) -> DataFrame:

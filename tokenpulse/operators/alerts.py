@@ -94,21 +94,25 @@ def revenue_drop_alert(conv: DataFrame, as_of=DEFAULT_AS_OF, ratio: float = 0.8,
                        alert.alias("alert"))
 
 
-def traffic_drop_alert(ce: DataFrame, baseline_hours: int = 24, ratio: float = 0.5,
-                       min_baseline: float = 5.0) -> DataFrame:
-    """Site-hours whose event count falls below ``ratio`` of the site's mean over the
-    previous ``baseline_hours`` hours (empty hours count 0), when that mean is at
-    least ``min_baseline`` events per hour."""
-    series = _zero_filled(_per_step_counts(ce, 3600), 3600, 0)
-    past = Window.partitionBy(SITE).orderBy("_t").rowsBetween(-baseline_hours, -1)
+def traffic_drop_alert(ce: DataFrame, baseline_days: int = 7, ratio: float = 0.5,
+                       z_threshold: float = 3.0) -> DataFrame:
+    """Site-hours whose event count falls below ``ratio`` of the site's mean for the
+    same hour of the previous ``baseline_days`` days (empty hours count 0), and is
+    improbably low for a Poisson count with that mean:
+    ``(count - mean) / sqrt(mean) < -z``. Comparing like hours keeps the daily
+    traffic cycle from raising alerts every night."""
+    series = _zero_filled(_per_step_counts(ce, 3600), 3600, 0) \
+        .withColumn("_hour", F.hour(F.col("_t")))
+    past = Window.partitionBy(SITE, "_hour").orderBy("_t").rowsBetween(-baseline_days, -1)
     scored = (series.withColumn("baseline_mean", F.avg("event_count").over(past))
               .withColumn("_steps", F.count(F.lit(1)).over(past)))
-    return (scored.filter((F.col("_steps") == baseline_hours)
-                          & (F.col("baseline_mean") >= min_baseline)
-                          & (F.col("event_count") < F.lit(ratio) * F.col("baseline_mean")))
+    z = (F.col("event_count") - F.col("baseline_mean")) / F.sqrt("baseline_mean")
+    return (scored.filter((F.col("_steps") == baseline_days) & (F.col("baseline_mean") > 0)
+                          & (F.col("event_count") < F.lit(ratio) * F.col("baseline_mean"))
+                          & (z < -z_threshold))
             .select(SITE, F.col("_t").alias("hour_start"), "event_count", "baseline_mean",
                     (F.lit(1.0) - F.col("event_count") / F.col("baseline_mean"))
-                    .alias("drop_fraction")))
+                    .alias("drop_fraction"), z.alias("z_score")))
 
 
 def conversion_rate_shift_alert(ce: DataFrame, conv: DataFrame, baseline_days: int = 7,
@@ -142,15 +146,23 @@ def conversion_rate_shift_alert(ce: DataFrame, conv: DataFrame, baseline_days: i
                     F.when(F.col("z_score") > 0, "up").otherwise("down").alias("direction")))
 
 
-def geographic_shift_alert(ce: DataFrame, baseline_days: int = 7, threshold: float = 0.3,
+def geographic_shift_alert(ce: DataFrame, baseline_days: int = 7, z_threshold: float = 3.09,
                            min_events: int = 50) -> DataFrame:
-    """Site-days whose traffic share by country differs from the previous
-    ``baseline_days`` days by a total variation distance above ``threshold``."""
+    """Site-days whose visiting sessions by country differ markedly from the
+    previous ``baseline_days`` days. Sessions, not events, are counted: the
+    events of one session share a country, so they are not independent draws.
+
+    ``distance`` is the total variation distance between the day's country
+    shares and the baseline's. The alert needs the difference to be
+    significant too: a chi-square test of the day's counts against the
+    baseline shares (add-one smoothed over the countries of both), turned into
+    a normal score with the Wilson-Hilferty approximation.
+    """
     counts = (ce.filter(F.col("timestamp").isNotNull())
               .groupBy(F.coalesce(F.col(SITE), F.lit(0)).alias(SITE),
                        utc_date(F.col("timestamp")).alias("day"),
                        F.coalesce(F.col("country"), F.lit("unknown")).alias("country"))
-              .agg(F.count(F.lit(1)).alias("n")))
+              .agg(F.count_distinct("session_id").alias("n")))
     # Each day's counts feed the baselines of the following days.
     carried = (counts.select(SITE, "country", "n",
                              F.explode(F.sequence(F.date_add("day", 1),
@@ -160,15 +172,24 @@ def geographic_shift_alert(ce: DataFrame, baseline_days: int = 7, threshold: flo
             .fillna(0, subset=["n", "b"]))
     per_day = Window.partitionBy(SITE, "day")
     shares = (both.withColumn("events", F.sum("n").over(per_day))
-              .withColumn("baseline_events", F.sum("b").over(per_day)))
+              .withColumn("baseline_events", F.sum("b").over(per_day))
+              .withColumn("_k", F.count(F.lit(1)).over(per_day)))
     shares = shares.filter((F.col("events") > 0) & (F.col("baseline_events") > 0))
     diff = F.abs(F.col("n") / F.col("events") - F.col("b") / F.col("baseline_events"))
+    expected = F.col("events") * (F.col("b") + 1) / (F.col("baseline_events") + F.col("_k"))
     dist = (shares.groupBy(SITE, "day")
             .agg(F.max("events").alias("events"),
                  F.max("baseline_events").alias("baseline_events"),
                  (F.sum(diff) / 2).alias("distance"),
+                 F.sum((F.col("n") - expected) ** 2 / expected).alias("chi_square"),
+                 (F.max("_k") - 1).alias("_df"),
                  F.max_by("country", diff).alias("most_shifted_country")))
-    return dist.filter((F.col("distance") > threshold) & (F.col("events") >= min_events))
+    df_ = F.col("_df").cast("double")
+    z = ((F.col("chi_square") / df_) ** (1.0 / 3) - (F.lit(1.0) - F.lit(2.0) / (9 * df_))) \
+        / F.sqrt(F.lit(2.0) / (9 * df_))
+    return (dist.withColumn("z_score", F.when(F.col("_df") > 0, z))
+            .filter((F.col("z_score") > z_threshold) & (F.col("events") >= min_events))
+            .drop("_df"))
 
 
 SIGMA_ANOMALIES_SQL = f"""

@@ -5,10 +5,12 @@ A landed row can be a redelivery (same content, later position), a replay
 keeps the earliest arrival per key, arrival meaning
 ``(created_at, kafka_partition, kafka_offset)``.
 
-The winner per key is picked with a grouped ``min_by`` rather than a window
-``row_number``: the aggregate runs a partial (map-side) step, so a key
-replayed millions of times collapses to one row per input partition before
-the shuffle instead of landing whole in one task.
+The winner per key is picked with a grouped ``min`` over
+``(arrival, row)`` structs rather than a window ``row_number``: the aggregate
+runs a partial (map-side) step, so a key replayed millions of times
+collapses to one row per input partition before the shuffle instead of
+landing whole in one task. Arrival positions are unique (a replay repeats
+the whole row), so the minimum is the first arrival.
 """
 
 from __future__ import annotations
@@ -31,8 +33,9 @@ def _non_empty(c: str) -> Column:
 
 def first_arrival(df: DataFrame, key: Column, columns: list[str]) -> DataFrame:
     """One row per ``key`` value: ``columns`` of its earliest-arriving row."""
-    picked = F.min_by(F.struct(*[F.col(c) for c in columns]), _arrival()).alias("_row")
-    return df.groupBy(key.alias("_key")).agg(picked).select("_row.*")
+    tagged = F.struct(_arrival().alias("_at"), F.struct(*[F.col(c) for c in columns]).alias("_row"))
+    return df.groupBy(key.alias("_key")).agg(F.min(tagged).alias("_first")) \
+        .select("_first._row.*")
 
 
 def dedupe_clickstream(ce: DataFrame, columns: list[str] | None = None) -> DataFrame:
