@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tokenpulse import schemas as S
 from tokenpulse.stored_sql import (STORED_CLICKSTREAM_CTE, STORED_CONVERSIONS_CTE,
@@ -31,11 +32,25 @@ def _non_empty(c: str) -> Column:
     return F.col(c).isNotNull() & (F.col(c) != "")
 
 
+def _orderable(data_type: T.DataType) -> bool:
+    if isinstance(data_type, T.MapType):
+        return False
+    if isinstance(data_type, T.StructType):
+        return all(_orderable(f.dataType) for f in data_type.fields)
+    if isinstance(data_type, T.ArrayType):
+        return _orderable(data_type.elementType)
+    return True
+
+
 def first_arrival(df: DataFrame, key: Column, columns: list[str]) -> DataFrame:
     """One row per ``key`` value: ``columns`` of its earliest-arriving row."""
-    tagged = F.struct(_arrival().alias("_at"), F.struct(*[F.col(c) for c in columns]).alias("_row"))
-    return df.groupBy(key.alias("_key")).agg(F.min(tagged).alias("_first")) \
-        .select("_first._row.*")
+    row = F.struct(*[F.col(c) for c in columns])
+    if all(_orderable(df.schema[c].dataType) for c in columns):
+        first = F.min(F.struct(_arrival().alias("_at"), row.alias("_row")))["_row"]
+    else:
+        # Maps cannot be ordered; pick the row by its arrival alone.
+        first = F.min_by(row, _arrival())
+    return df.groupBy(key.alias("_key")).agg(first.alias("_first")).select("_first.*")
 
 
 def dedupe_clickstream(ce: DataFrame, columns: list[str] | None = None) -> DataFrame:
