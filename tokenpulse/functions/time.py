@@ -33,7 +33,10 @@ def to_instant(value) -> dt.datetime:
 
 
 def instant(value) -> Column:
-    """A timestamp literal for ``value`` (UTC)."""
+    """A timestamp literal for ``value`` (UTC); a Column (such as the processing
+    time of a stream) is passed through."""
+    if isinstance(value, Column):
+        return value
     return F.lit(to_instant(value)).cast("timestamp")
 
 
