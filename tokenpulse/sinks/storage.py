@@ -76,14 +76,15 @@ def retain_partitions(spark: SparkSession, path: str, out_path: str, as_of=DEFAU
 # ---------------------------------------------------------------- site catalogue
 
 def load_sites(seed: DataFrame, existing: DataFrame | None = None, max_rounds: int = 64) -> DataFrame:
-    """Sites added to a catalogue from ``seed`` in ``(created_at, id)`` order.
+    """Sites added to a catalogue from ``seed`` in ``(created_at, id)`` order
+    (rows tied on both are taken by domain, then name).
 
     A row is added unless its id or its domain is already loaded. Rounds of set
     operations reproduce the sequential rule: a remaining row with no earlier
     remaining row sharing its id or domain is loaded; rows sharing an id or a
     domain with it are then dropped; repeat until no row remains.
     """
-    order = F.struct("created_at", "id")
+    order = F.struct("created_at", "id", "domain", "name")
     rows = seed.select(*S.SITE_FIELDS).withColumn("_ord", order)
     loaded = None
     if existing is not None:
