@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenpulse.jobs.inputs import stored_clickstream, stored_conversions, stored_registrations
-from tokenpulse.operators import alerts, spikes, visits
-from tokenpulse.plans import rollups
+from tokenpulse.operators import alerts, fraud, spikes, visits
+from tokenpulse.plans import business, rollups
 
 CE_ROLLUP = ["event_id", "session_id", "user_id", "timestamp", "event_type", "ico_website_id",
              "country", "device_type", "page_load_time", "session_duration"]
@@ -63,3 +63,17 @@ def user_profiles(spark: SparkSession, base: str) -> DataFrame:
     return rollups.user_profiles(stored_registrations(spark, base, REG_PROFILE),
                                  stored_clickstream(spark, base, CE_ROLLUP),
                                  stored_conversions(spark, base, CONV_ROLLUP))
+
+
+def fraud_pattern_detection(spark: SparkSession, base: str) -> DataFrame:
+    return fraud.fraud_pattern_detection(
+        stored_clickstream(spark, base, ["user_id", "session_id", "user_agent", "ip_address",
+                                         "ico_website_id"]),
+        stored_registrations(spark, base, ["user_id", "wallet_address"]),
+        stored_conversions(spark, base, ["user_id", "conversion_type", "amount_usd",
+                                         "time_to_convert", "payment_method"]))
+
+
+def revenue_metrics_view(spark: SparkSession, base: str) -> DataFrame:
+    business.revenue_metrics(stored_conversions(spark, base, CONV_ROLLUP))
+    return spark.sql("SELECT * FROM revenue_metrics")

@@ -100,6 +100,23 @@ def revenue_by_size(conv: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
             .orderBy("time", "metric"))
 
 
+def revenue_metrics(conv: DataFrame, view_name: str | None = "revenue_metrics") -> DataFrame:
+    """Presale revenue per UTC day and site: purchases, buyers, revenue, mean order
+    value (rounded half up to cents) and the largest purchase; also registered
+    as a temporary view for SQL."""
+    out = (_presale(conv).filter(F.col("timestamp").isNotNull())
+           .groupBy(floor_to(F.col("timestamp"), 86_400).alias("day"), SITE)
+           .agg(F.count(F.lit(1)).alias("purchases"),
+                F.count_distinct("user_id").alias("buyers"),
+                F.coalesce(F.sum("amount_usd"), F.lit(0)).cast("decimal(25,2)").alias("revenue"),
+                divide_half_up(F.coalesce(F.sum("amount_usd"), F.lit(0)), F.count("amount_usd"))
+                .cast("decimal(25,2)").alias("avg_order_value"),
+                F.max("amount_usd").alias("largest_purchase")))
+    if view_name:
+        out.createOrReplaceTempView(view_name)
+    return out
+
+
 _AS_OF_SQL = "TIMESTAMPTZ '2026-03-30 18:00:00+00'"
 
 DAILY_REGISTRATIONS_SQL = f"""
@@ -178,3 +195,19 @@ FROM conv WHERE conversion_type = 'presale_participate'
   AND timestamp BETWEEN {_AS_OF_SQL} - INTERVAL 7 DAY AND {_AS_OF_SQL}
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+REVENUE_METRICS_VIEW_SQL = f"""
+WITH {STORED_CONVERSIONS_CTE},
+p AS (SELECT date_trunc('day', timestamp) AS day, ico_website_id, count(*) AS purchases,
+             count(DISTINCT user_id) AS buyers, coalesce(sum(amount_usd), 0) AS revenue,
+             CAST(coalesce(sum(amount_usd), 0) * 100 AS HUGEINT) AS cents,
+             count(amount_usd) AS priced, max(amount_usd) AS largest_purchase
+      FROM conv WHERE conversion_type = 'presale_participate' AND timestamp IS NOT NULL
+      GROUP BY ALL)
+SELECT day, ico_website_id, purchases, buyers, CAST(revenue AS DECIMAL(25,2)) AS revenue,
+       CASE WHEN priced > 0 THEN
+         CAST(sign(cents) * ((abs(cents) * 2 + priced) // (2 * priced)) AS DECIMAL(38,0)) / 100
+       END::DECIMAL(25,2) AS avg_order_value,
+       largest_purchase
+FROM p
+"""
