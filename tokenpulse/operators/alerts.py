@@ -43,11 +43,26 @@ def _zero_filled(counts: DataFrame, step_seconds: int, lead_steps: int) -> DataF
 
 def sigma_anomalies(ce: DataFrame, history: int = 60, k: float = 3.0) -> DataFrame:
     """Site-minutes whose count exceeds the mean plus ``k`` sample standard deviations
-    of the site's previous ``history`` minutes (empty minutes count 0)."""
-    series = _zero_filled(_per_step_counts(ce, 60), 60, history)
-    past = Window.partitionBy(SITE).orderBy("_t").rowsBetween(-history, -1)
-    scored = (series.withColumn("history_mean", F.avg("event_count").over(past))
-              .withColumn("history_std", F.stddev_samp("event_count").over(past)))
+    of the site's previous ``history`` minutes (empty minutes count 0).
+
+    The zero-filled series starts ``history`` minutes before a site's first
+    event, so every minute with events has a full history, and a minute
+    without events can never exceed its threshold. So only minutes with
+    events are kept: a range frame over the minute number sums the counts and
+    squared counts of the previous ``history`` minutes (empty ones add 0), and
+    mean and variance follow from those exact integer sums.
+    """
+    counts = _per_step_counts(ce, 60).withColumn("_m", F.unix_micros("_t") / F.lit(60 * MICROS))
+    past = Window.partitionBy(SITE).orderBy(F.col("_m").cast("long")).rangeBetween(-history, -1)
+    n = float(history)
+    s1 = F.coalesce(F.sum("event_count").over(past), F.lit(0))
+    s2 = F.coalesce(F.sum(F.col("event_count") * F.col("event_count")).over(past), F.lit(0))
+    exact = "decimal(38,0)"
+    spread = (F.col("_s2").cast(exact) * F.lit(history) - F.col("_s1").cast(exact)
+              * F.col("_s1").cast(exact))
+    scored = (counts.withColumn("_s1", s1).withColumn("_s2", s2)
+              .withColumn("history_mean", F.col("_s1") / F.lit(n))
+              .withColumn("history_std", F.sqrt(spread.cast("double") / F.lit(n * (n - 1)))))
     return (scored.filter(F.col("event_count") > F.col("history_mean")
                           + F.lit(k) * F.col("history_std"))
             .select(SITE, F.col("_t").alias("minute_start"), "event_count", "history_mean",
