@@ -1,29 +1,47 @@
-"""Inputs of the batch jobs: the landed tables below a warehouse folder,
-reduced to the stored (deduplicated) rows each report reads.
+"""Inputs of the batch jobs: the stored (deduplicated) event tables.
 
-In a deployment the ingest streams maintain the stored tables and reports
-read them directly; the jobs here derive them from the landed rows, carrying
-only the columns a report needs so the scan reads nothing more.
+With ``spark.tokenpulse.storedWarehouse`` set to the warehouse the ingest
+streams maintain, reports read the stored tables there directly. Without it
+they derive the stored rows from the landed tables below ``base`` (first
+arrival per key), carrying only the columns a report needs so the scan reads
+nothing more.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tokenpulse import schemas as S
 from tokenpulse.operators import dedupe
 from tokenpulse.sources import tables
 
+STORED_WAREHOUSE_CONF = "spark.tokenpulse.storedWarehouse"
+
+
+def _stored(spark: SparkSession, name: str, columns: list[str] | None,
+            default: list[str]) -> DataFrame | None:
+    root = spark.conf.get(STORED_WAREHOUSE_CONF, None)
+    if not root:
+        return None
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}").select(*(columns or default))
+
 
 def stored_clickstream(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
-    return dedupe.dedupe_clickstream(tables.clickstream(spark, base), columns)
+    kept = _stored(spark, "clickstream_events", columns, S.CLICKSTREAM_FIELDS + ["created_at"])
+    return kept if kept is not None else dedupe.dedupe_clickstream(
+        tables.clickstream(spark, base), columns)
 
 
 def stored_registrations(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
-    return dedupe.dedupe_registrations(tables.registrations(spark, base), columns)
+    kept = _stored(spark, "user_registrations", columns, S.REGISTRATION_FIELDS + ["created_at"])
+    return kept if kept is not None else dedupe.dedupe_registrations(
+        tables.registrations(spark, base), columns)
 
 
 def stored_conversions(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
-    return dedupe.dedupe_conversions(tables.conversions(spark, base), columns)
+    kept = _stored(spark, "conversion_events", columns, S.CONVERSION_FIELDS + ["created_at"])
+    return kept if kept is not None else dedupe.dedupe_conversions(
+        tables.conversions(spark, base), columns)
 
 
 def sites(spark: SparkSession, base: str) -> DataFrame:

@@ -155,3 +155,20 @@ def ingest_rate(spark: SparkSession, base: str) -> DataFrame:
 
 def recent_events(spark: SparkSession, base: str) -> DataFrame:
     return health.recent_events(stored_clickstream(spark, base, CE_LANDING), sites(spark, base))
+
+
+REG_CAMPAIGN = ["user_id", "utm_source", "utm_campaign", "referral_source", "kyc_completed"]
+
+
+def campaign_performance(spark: SparkSession, base: str) -> DataFrame:
+    return business.campaign_performance(stored_registrations(spark, base, REG_CAMPAIGN),
+                                         stored_conversions(spark, base, CONV_VALUE))
+
+
+def referral_funnel(spark: SparkSession, base: str) -> DataFrame:
+    return business.referral_funnel(stored_registrations(spark, base, REG_CAMPAIGN),
+                                    stored_conversions(spark, base, CONV_VALUE))
+
+
+def quarantine_report(spark: SparkSession, base: str) -> DataFrame:
+    return health.quarantine_report(tables.topic_messages(spark, base))

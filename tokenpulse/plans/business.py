@@ -117,6 +117,39 @@ def revenue_metrics(conv: DataFrame, view_name: str | None = "revenue_metrics")
     return out
 
 
+def _user_purchases(conv: DataFrame) -> DataFrame:
+    """Presale revenue per buying user (one row per user)."""
+    return (_presale(conv).filter(F.col("user_id").isNotNull())
+            .groupBy("user_id").agg(F.coalesce(F.sum("amount_usd"), F.lit(0)).alias("_spent")))
+
+
+def _group_outcomes(reg: DataFrame, conv: DataFrame, group: list[Column]) -> DataFrame:
+    joined = reg.join(_user_purchases(conv), "user_id", "left")
+    return (joined.groupBy(*group)
+            .agg(F.count(F.lit(1)).alias("registrations"),
+                 F.count_if(F.col("kyc_completed")).alias("kyc_completed"),
+                 F.count("_spent").alias("buyers"),
+                 F.coalesce(F.sum("_spent"), F.lit(0)).cast("decimal(25,2)").alias("revenue"))
+            .withColumn("conversion_rate",
+                        percent_half_up(F.col("buyers"), F.col("registrations"))))
+
+
+def campaign_performance(reg: DataFrame, conv: DataFrame) -> DataFrame:
+    """Registrations, KYC completions, presale buyers, revenue and conversion rate
+    per marketing campaign (utm source and campaign of the sign-up), most revenue first."""
+    return (_group_outcomes(reg, conv, [F.col("utm_source"), F.col("utm_campaign")])
+            .orderBy(F.desc("revenue"), "utm_source", "utm_campaign"))
+
+
+def referral_funnel(reg: DataFrame, conv: DataFrame) -> DataFrame:
+    """The same outcomes per referral source, normalised for case and blanks
+    (missing as 'unknown'), most registrations first."""
+    source = F.coalesce(F.nullif(F.lower(F.trim(F.col("referral_source"))), F.lit("")),
+                        F.lit("unknown")).alias("referral_source")
+    return (_group_outcomes(reg, conv, [source])
+            .orderBy(F.desc("registrations"), "referral_source"))
+
+
 _AS_OF_SQL = "TIMESTAMPTZ '2026-03-30 18:00:00+00'"
 
 DAILY_REGISTRATIONS_SQL = f"""
@@ -211,3 +244,23 @@ SELECT day, ico_website_id, purchases, buyers, CAST(revenue AS DECIMAL(25,2)) AS
        largest_purchase
 FROM p
 """
+
+
+def _group_outcomes_sql(group: str) -> str:
+    return f"""
+WITH {STORED_REGISTRATIONS_CTE}, {STORED_CONVERSIONS_CTE},
+u AS (SELECT user_id, coalesce(sum(amount_usd), 0) AS spent FROM conv
+      WHERE conversion_type = 'presale_participate' AND user_id IS NOT NULL GROUP BY user_id),
+j AS (SELECT {group}, count(*) AS registrations,
+             count(*) FILTER (WHERE reg.kyc_completed) AS kyc_completed,
+             count(u.user_id) AS buyers,
+             CAST(coalesce(sum(u.spent), 0) AS DECIMAL(25,2)) AS revenue
+      FROM reg LEFT JOIN u ON u.user_id = reg.user_id GROUP BY ALL)
+SELECT *, ((buyers * 20000 + registrations) // (2 * registrations)) / 100.0 AS conversion_rate
+FROM j
+"""
+
+
+CAMPAIGN_PERFORMANCE_SQL = _group_outcomes_sql("reg.utm_source, reg.utm_campaign")
+REFERRAL_FUNNEL_SQL = _group_outcomes_sql(
+    "coalesce(nullif(lower(trim(reg.referral_source)), ''), 'unknown') AS referral_source")

@@ -1,4 +1,5 @@
-"""Data-health queries: table sizes, freshness, ingest rate and newest events."""
+"""Data-health queries: table sizes, freshness, ingest rate, newest events and
+the quarantine."""
 
 from __future__ import annotations
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenpulse.functions.time import DEFAULT_AS_OF, floor_to, instant, to_instant
+from tokenpulse.operators.ingest import ingest_topic
 from tokenpulse.stored_sql import ALL_STORED_CTES, STORED_CLICKSTREAM_CTE
 
 STORED_TABLE_NAMES = ["clickstream_events", "user_registrations", "conversion_events"]
@@ -57,6 +59,17 @@ def recent_events(ce: DataFrame, sites: DataFrame, k: int = 10) -> DataFrame:
             .orderBy(F.desc("timestamp"), "event_id"))
 
 
+def quarantine_report(messages: DataFrame) -> DataFrame:
+    """Messages the ingest would set aside, per topic, reason and UTC day of arrival."""
+    parts = [ingest_topic(messages, kind)[1] for kind in ("clickstream", "registrations",
+                                                          "conversions")]
+    quarantined = reduce(DataFrame.unionByName, parts)
+    return (quarantined.select("topic", F.explode("reasons").alias("reason"),
+                               floor_to(F.col("kafka_timestamp"), 86_400).alias("day"))
+            .groupBy("topic", "reason", "day").agg(F.count(F.lit(1)).alias("messages"))
+            .orderBy("day", "topic", "reason"))
+
+
 TABLE_COUNTS_SQL = f"""
 WITH {ALL_STORED_CTES}
 SELECT 'clickstream_events' AS table_name, count(*) AS record_count,
