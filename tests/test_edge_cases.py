@@ -6,7 +6,6 @@ All ids, agents, emails and amounts below are made up for the tests.
 import datetime as dt
 import decimal
 
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tokenpulse import schemas as S
@@ -281,3 +280,36 @@ def test_funnel_revenue_is_not_multiplied_by_events(spark):
     assert row.total_revenue == decimal.Decimal("100.00")
     assert (row.visitors, row.registrations, row.conversions) == (1, 2, 1)
     assert row.registration_rate == 200.0 and row.conversion_rate == 50.0
+
+
+def test_compat_paths_give_the_original_values(spark):
+    as_of = dt.datetime(2026, 3, 30, 18, 0, tzinfo=UTC)
+    ipad = clicks(spark, [{"event_id": "a", "user_agent": "iPad Mobile Safari"}])
+    assert enrich.classify_user_agent(ipad, compat=True).collect()[0].device_class == "mobile"
+    sites = spark.createDataFrame([(1, "One", "A"), (2, "Two", "B"), (3, "Three", "C")],
+                                  "id int, name string, token_symbol string")
+    ce = clicks(spark, [{"event_id": str(i), "session_id": "s", "event_type": "page_view",
+                         "timestamp": as_of - dt.timedelta(hours=1), "ico_website_id": 1}
+                        for i in range(3)]
+                + [{"event_id": "old", "session_id": "t", "event_type": "page_view",
+                    "timestamp": as_of - dt.timedelta(days=20), "ico_website_id": 2}])
+    reg = spark.createDataFrame([("u1", 1)], "user_id string, ico_website_id int")
+    conv = spark.createDataFrame([("u1", S.PRESALE, decimal.Decimal("100.00"))],
+                                 "user_id string, conversion_type string, amount_usd decimal(15,2)")
+    fixed = {r.ico_website_id: r.total_revenue
+             for r in funnels.conversion_funnel(sites, ce, reg, conv, as_of).collect()}
+    literal = {r.ico_website_id: r.total_revenue
+               for r in funnels.conversion_funnel(sites, ce, reg, conv, as_of, True).collect()}
+    assert fixed == {1: decimal.Decimal("100.00"), 2: 0, 3: 0}
+    assert literal == {1: decimal.Decimal("300.00"), 3: 0}
+    sessions = clicks(spark, [{"event_id": str(i), "session_id": f"s{i}", "ico_website_id": 1,
+                               "country": "x", "device_type": "mobile",
+                               "timestamp": as_of - dt.timedelta(minutes=5)} for i in range(2)])
+    assert realtime.active_users_panel(sessions, as_of).collect()[0][0] == 2
+    assert realtime.active_users_panel(sessions, as_of, compat=True).collect()[0][0] == 1
+    users = spark.createDataFrame([("u1",), ("u2",)], "user_id string")
+    buys = spark.createDataFrame([("u1", S.PRESALE, decimal.Decimal("1.00"))] * 3,
+                                 "user_id string, conversion_type string, amount_usd decimal(15,2)")
+    assert business.user_conversion_rate(users, buys, compat=True).collect()[0][0] == 75.0
+    top = {r.ico_website_id for r in realtime.top_sites_24h(sites, ce, as_of, compat=True).collect()}
+    assert top == {1, 3}

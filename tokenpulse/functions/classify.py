@@ -68,12 +68,18 @@ def requires_review(amount: Column) -> Column:
     return F.coalesce(amount, F.lit(0)) > F.lit(REVIEW_ABOVE_USD)
 
 
-def device_class(user_agent: Column) -> Column:
-    """tablet for iPad agents, mobile for Mobile or iPhone, else desktop (case-sensitive)."""
+def device_class(user_agent: Column, compat: bool = False) -> Column:
+    """tablet for iPad agents, mobile for Mobile or iPhone, else desktop (case-sensitive).
+
+    With ``compat`` the mobile test comes first, as in the original simulator,
+    so an iPad agent that contains 'Mobile' is classed as mobile.
+    """
     agent = F.coalesce(user_agent, F.lit(""))
-    return (F.when(agent.contains("iPad"), "tablet")
-            .when(agent.contains("Mobile") | agent.contains("iPhone"), "mobile")
-            .otherwise("desktop"))
+    tablet = agent.contains("iPad")
+    mobile = agent.contains("Mobile") | agent.contains("iPhone")
+    if compat:
+        return F.when(mobile, "mobile").when(tablet, "tablet").otherwise("desktop")
+    return F.when(tablet, "tablet").when(mobile, "mobile").otherwise("desktop")
 
 
 def browser_class(user_agent: Column) -> Column:

@@ -55,9 +55,9 @@ def tier_conversions(conv: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
             .withColumn("processed_at", instant(as_of)))
 
 
-def classify_user_agent(ce: DataFrame) -> DataFrame:
+def classify_user_agent(ce: DataFrame, compat: bool = False) -> DataFrame:
     """Add ``device_class`` and ``browser_class`` derived from the agent text."""
-    return (ce.withColumn("device_class", C.device_class(F.col("user_agent")))
+    return (ce.withColumn("device_class", C.device_class(F.col("user_agent"), compat))
             .withColumn("browser_class", C.browser_class(F.col("user_agent"))))
 
 
@@ -68,8 +68,15 @@ def assign_variant(reg: DataFrame, experiment_id: str = "presale_cta") -> DataFr
                       C.ab_variant(F.col("user_id"), exp).alias("variant"))
 
 
-def enrich_clickstream(ce: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Clean, flag bots and class session length, as the stream job does."""
+def enrich_clickstream(ce: DataFrame, as_of=DEFAULT_AS_OF, compat: bool = False) -> DataFrame:
+    """Clean, flag bots and class session length, as the stream job does.
+
+    A null duration counts as 0 and the row is kept; with ``compat`` rows with
+    an explicit null ``session_duration`` or ``user_agent`` are dropped, as the
+    original job (which failed on them) lost them.
+    """
+    if compat:
+        ce = ce.filter(F.col("session_duration").isNotNull() & F.col("user_agent").isNotNull())
     return bucket_session_length(flag_bots(clean_clickstream(ce, as_of)))
 
 
@@ -78,8 +85,11 @@ def enrich_registrations(reg: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return classify_email(clean_registrations(reg, as_of))
 
 
-def enrich_conversions(conv: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Tier every conversion, as the stream job does; no row is dropped."""
+def enrich_conversions(conv: DataFrame, as_of=DEFAULT_AS_OF, compat: bool = False) -> DataFrame:
+    """Tier every conversion, as the stream job does; no row is dropped (with
+    ``compat``, rows with a null amount are, as in the original job)."""
+    if compat:
+        conv = conv.filter(F.col("amount_usd").isNotNull())
     return tier_conversions(conv, as_of)
 
 

@@ -67,8 +67,19 @@ def avg_revenue_per_user(conv: DataFrame) -> DataFrame:
                  .cast("decimal(25,2)").alias("avg_revenue_per_user"))
 
 
-def user_conversion_rate(reg: DataFrame, conv: DataFrame) -> DataFrame:
-    """Percentage of registered users with at least one presale purchase."""
+def user_conversion_rate(reg: DataFrame, conv: DataFrame, compat: bool = False) -> DataFrame:
+    """Percentage of registered users with at least one presale purchase.
+
+    With ``compat`` the original panel's value: matched rows of registrations
+    left-joined to presale purchases, so a buyer weighs as many purchases.
+    """
+    if compat:
+        per_user = (_presale(conv).filter(F.col("user_id").isNotNull())
+                    .groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")))
+        joined = reg.select("user_id").join(per_user, "user_id", "left")
+        return joined.agg(percent_half_up(F.sum(F.coalesce("_n", F.lit(0))),
+                                          F.sum(F.coalesce("_n", F.lit(1))))
+                          .alias("conversion_rate"))
     buyers = _presale(conv).filter(F.col("user_id").isNotNull()).select("user_id").distinct() \
         .withColumn("_bought", F.lit(1))
     joined = reg.select("user_id").join(buyers, "user_id", "left")

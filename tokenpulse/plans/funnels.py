@@ -88,18 +88,32 @@ def top_pages_today(ce: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def conversion_funnel(sites: DataFrame, ce: DataFrame, reg: DataFrame, conv: DataFrame,
-                      as_of=DEFAULT_AS_OF) -> DataFrame:
+                      as_of=DEFAULT_AS_OF, compat: bool = False) -> DataFrame:
     """Per catalogue site: visitors since midnight seven days back, all-time
-    registrations and converting users, their revenue and the two rates."""
+    registrations and converting users, their revenue and the two rates.
+
+    With ``compat`` the result is the original view's: joining events to
+    registrations on the site multiplies revenue by the site's events in the
+    window (by 1 for a site without any event), and a site whose events are
+    all older than the window is dropped.
+    """
     start = instant(utc_midnight(as_of, days_back=7))
     recent = ce.filter(F.col("timestamp").between(start, instant(as_of)))
     traffic = _traffic(recent, [SITE])
     outcomes = registered_outcomes(reg, conv)
     counts = ["visitors", "register_views", "registrations", "conversions"]
-    return (sites.select(F.col("id").alias(SITE), F.col("name").alias("ico_website_name"),
-                         "token_symbol")
-            .join(traffic, SITE, "left")
-            .join(outcomes, SITE, "left")
+    catalogue = sites.select(F.col("id").alias(SITE), F.col("name").alias("ico_website_name"),
+                             "token_symbol")
+    if compat:
+        in_window = recent.groupBy(SITE).agg(F.count(F.lit(1)).alias("_events"))
+        ever = ce.select(SITE).distinct().withColumn("_ever", F.lit(True))
+        catalogue = (catalogue.join(in_window, SITE, "left").join(ever, SITE, "left")
+                     .filter(F.col("_events").isNotNull() | F.col("_ever").isNull()))
+        outcomes = outcomes.withColumnRenamed("revenue", "_revenue")
+    out = catalogue.join(traffic, SITE, "left").join(outcomes, SITE, "left")
+    if compat:
+        out = out.withColumn("revenue", F.col("_revenue") * F.coalesce("_events", F.lit(1)))
+    return (out
             .select(SITE, "ico_website_name", "token_symbol",
                     *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
                     F.coalesce("revenue", F.lit(0)).cast("decimal(25,2)").alias("total_revenue"))
@@ -147,6 +161,12 @@ def session_funnel(ce: DataFrame, reg: DataFrame, conv: DataFrame, as_of=DEFAULT
             .orderBy(F.desc("visitors"), SITE))
 
 
+def current_active_session_groups(ce: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The number of (site, country, device) groups with activity in the last 30
+    minutes: what the original active-users panel counted."""
+    return current_active_sessions(ce, as_of).agg(F.count(F.lit(1)).alias("active_users"))
+
+
 def top_projects(sites: DataFrame, ce: DataFrame, reg: DataFrame, conv: DataFrame,
                  as_of=DEFAULT_AS_OF) -> DataFrame:
     """Catalogue sites with traffic in the last seven days, ranked by their users' revenue."""

@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 
 from tokenpulse.functions.numeric import mean_half_up, percent_half_up
 from tokenpulse.functions.time import DEFAULT_AS_OF, DEFAULT_UPSERT_AS_OF, MICROS, within_last
-from tokenpulse.plans.funnels import active_users
+from tokenpulse.plans.funnels import active_users, current_active_session_groups
 from tokenpulse.stored_sql import STORED_CLICKSTREAM_CTE, mean_half_up_sql
 
 SITE = "ico_website_id"
 
 
-def active_users_panel(ce: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Active users of the last 30 minutes, each session counted once."""
+def active_users_panel(ce: DataFrame, as_of=DEFAULT_AS_OF, compat: bool = False) -> DataFrame:
+    """Active users of the last 30 minutes, each session counted once (with
+    ``compat``, the number of site/country/device groups, as the original panel)."""
+    if compat:
+        return current_active_session_groups(ce, as_of)
     return active_users(ce, as_of)
 
 
@@ -57,9 +60,16 @@ def events_by_site_5min(metrics: DataFrame, as_of=DEFAULT_UPSERT_AS_OF) -> DataF
             .orderBy("time", "metric", "value"))
 
 
-def top_sites_24h(sites: DataFrame, ce: DataFrame, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
-    """The ``k`` catalogue sites with most events in the last 24 hours."""
+def top_sites_24h(sites: DataFrame, ce: DataFrame, as_of=DEFAULT_AS_OF, k: int = 10,
+                  compat: bool = False) -> DataFrame:
+    """The ``k`` catalogue sites with most events in the last 24 hours; every
+    catalogue site is a candidate (with ``compat``, a site whose events are all
+    older than 24 hours is dropped, as the original panel's filter did)."""
     recent = ce.filter(within_last(F.col("timestamp"), as_of, dt.timedelta(hours=24)))
+    if compat:
+        stale = (ce.select(SITE).distinct()
+                 .join(recent.select(SITE).distinct(), SITE, "left_anti"))
+        sites = sites.join(stale.withColumnRenamed(SITE, "id"), "id", "left_anti")
     per_site = (recent.groupBy(SITE)
                 .agg(F.count(F.lit(1)).alias("total_events"),
                      F.count_distinct("session_id").alias("sessions"),
