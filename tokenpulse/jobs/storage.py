@@ -104,3 +104,24 @@ def refresh_dashboard_views(spark: SparkSession, base: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def materialize_stored_tables(spark: SparkSession, base: str, warehouse: str) -> DataFrame:
+    """Write the stored (deduplicated) event tables below ``warehouse``.
+
+    The clickstream is partitioned by UTC event date and sorted by time within
+    each date, so the time-range filters of the reports skip row groups.
+    Point ``spark.tokenpulse.storedWarehouse`` at ``warehouse`` to have
+    reports read these tables instead of deduplicating landed rows.
+    """
+    ce = storage.with_event_partitions(stored_clickstream(spark, base)).drop("event_month")
+    (ce.repartition("event_date").sortWithinPartitions("timestamp")
+     .write.mode("overwrite").partitionBy("event_date").parquet(f"{warehouse}/clickstream_events"))
+    stored_registrations(spark, base).write.mode("overwrite").parquet(
+        f"{warehouse}/user_registrations")
+    stored_conversions(spark, base).write.mode("overwrite").parquet(
+        f"{warehouse}/conversion_events")
+    parts = [spark.read.parquet(f"{warehouse}/{name}").agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(name).alias("table_name"), "rows")
+             for name in ("clickstream_events", "user_registrations", "conversion_events")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
