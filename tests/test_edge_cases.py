@@ -282,7 +282,7 @@ def test_funnel_revenue_is_not_multiplied_by_events(spark):
     assert row.registration_rate == 200.0 and row.conversion_rate == 50.0
 
 
-def test_compat_paths_give_the_original_values(spark):
+def test_compat_paths_give_the_literal_values(spark):
     as_of = dt.datetime(2026, 3, 30, 18, 0, tzinfo=UTC)
     ipad = clicks(spark, [{"event_id": "a", "user_agent": "iPad Mobile Safari"}])
     assert enrich.classify_user_agent(ipad, compat=True).collect()[0].device_class == "mobile"

@@ -71,8 +71,7 @@ def requires_review(amount: Column) -> Column:
 def device_class(user_agent: Column, compat: bool = False) -> Column:
     """tablet for iPad agents, mobile for Mobile or iPhone, else desktop (case-sensitive).
 
-    With ``compat`` the mobile test comes first, as in the original simulator,
-    so an iPad agent that contains 'Mobile' is classed as mobile.
+    With ``compat`` the mobile test comes first, so an iPad agent that contains 'Mobile' is classed as mobile.
     """
     agent = F.coalesce(user_agent, F.lit(""))
     tablet = agent.contains("iPad")

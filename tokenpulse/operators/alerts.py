@@ -117,7 +117,8 @@ def traffic_drop_alert(ce: DataFrame, baseline_days: int = 7, ratio: float = 0.5
     ``(count - mean) / sqrt(mean) < -z``. Comparing like hours keeps the daily
     traffic cycle from raising alerts every night."""
     series = _zero_filled(_per_step_counts(ce, 3600), 3600, 0) \
-        .withColumn("_hour", F.hour(F.col("_t")))
+        .withColumn("_hour", F.pmod(F.unix_micros("_t"), F.lit(86_400 * MICROS))
+                    / F.lit(3600 * MICROS))
     past = Window.partitionBy(SITE, "_hour").orderBy("_t").rowsBetween(-baseline_days, -1)
     scored = (series.withColumn("baseline_mean", F.avg("event_count").over(past))
               .withColumn("_steps", F.count(F.lit(1)).over(past)))

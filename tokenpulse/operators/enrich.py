@@ -72,8 +72,7 @@ def enrich_clickstream(ce: DataFrame, as_of=DEFAULT_AS_OF, compat: bool = False)
     """Clean, flag bots and class session length, as the stream job does.
 
     A null duration counts as 0 and the row is kept; with ``compat`` rows with
-    an explicit null ``session_duration`` or ``user_agent`` are dropped, as the
-    original job (which failed on them) lost them.
+    an explicit null ``session_duration`` or ``user_agent`` are dropped.
     """
     if compat:
         ce = ce.filter(F.col("session_duration").isNotNull() & F.col("user_agent").isNotNull())
@@ -87,7 +86,7 @@ def enrich_registrations(reg: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def enrich_conversions(conv: DataFrame, as_of=DEFAULT_AS_OF, compat: bool = False) -> DataFrame:
     """Tier every conversion, as the stream job does; no row is dropped (with
-    ``compat``, rows with a null amount are, as in the original job)."""
+    ``compat``, rows with a null amount are)."""
     if compat:
         conv = conv.filter(F.col("amount_usd").isNotNull())
     return tier_conversions(conv, as_of)

@@ -70,8 +70,8 @@ def avg_revenue_per_user(conv: DataFrame) -> DataFrame:
 def user_conversion_rate(reg: DataFrame, conv: DataFrame, compat: bool = False) -> DataFrame:
     """Percentage of registered users with at least one presale purchase.
 
-    With ``compat`` the original panel's value: matched rows of registrations
-    left-joined to presale purchases, so a buyer weighs as many purchases.
+    With ``compat`` the share of matched rows of registrations left-joined to
+    presale purchases is returned, so a buyer weighs as many purchases.
     """
     if compat:
         per_user = (_presale(conv).filter(F.col("user_id").isNotNull())

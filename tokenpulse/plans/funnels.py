@@ -92,7 +92,7 @@ def conversion_funnel(sites: DataFrame, ce: DataFrame, reg: DataFrame, conv: Dat
     """Per catalogue site: visitors since midnight seven days back, all-time
     registrations and converting users, their revenue and the two rates.
 
-    With ``compat`` the result is the original view's: joining events to
+    With ``compat`` the literal join's result is returned: joining events to
     registrations on the site multiplies revenue by the site's events in the
     window (by 1 for a site without any event), and a site whose events are
     all older than the window is dropped.
@@ -163,7 +163,7 @@ def session_funnel(ce: DataFrame, reg: DataFrame, conv: DataFrame, as_of=DEFAULT
 
 def current_active_session_groups(ce: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The number of (site, country, device) groups with activity in the last 30
-    minutes: what the original active-users panel counted."""
+    minutes (each group counted once, whatever its sessions)."""
     return current_active_sessions(ce, as_of).agg(F.count(F.lit(1)).alias("active_users"))
 
 

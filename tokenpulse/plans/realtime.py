@@ -22,7 +22,7 @@ SITE = "ico_website_id"
 
 def active_users_panel(ce: DataFrame, as_of=DEFAULT_AS_OF, compat: bool = False) -> DataFrame:
     """Active users of the last 30 minutes, each session counted once (with
-    ``compat``, the number of site/country/device groups, as the original panel)."""
+    ``compat``, the number of site/country/device groups)."""
     if compat:
         return current_active_session_groups(ce, as_of)
     return active_users(ce, as_of)
@@ -64,7 +64,7 @@ def top_sites_24h(sites: DataFrame, ce: DataFrame, as_of=DEFAULT_AS_OF, k: int =
                   compat: bool = False) -> DataFrame:
     """The ``k`` catalogue sites with most events in the last 24 hours; every
     catalogue site is a candidate (with ``compat``, a site whose events are all
-    older than 24 hours is dropped, as the original panel's filter did)."""
+    older than 24 hours is dropped)."""
     recent = ce.filter(within_last(F.col("timestamp"), as_of, dt.timedelta(hours=24)))
     if compat:
         stale = (ce.select(SITE).distinct()
