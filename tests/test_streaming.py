@@ -170,3 +170,38 @@ def test_dedupe_is_idempotent_over_its_own_output(spark):
     stored = dedupe.dedupe_clickstream(ce)
     again = dedupe.new_rows_only(dedupe.dedupe_clickstream(ce.unionByName(ce)), stored, "event_id")
     assert again.count() == 0
+
+
+def test_processed_events_publish_one_message_per_enriched_row(spark):
+    import json
+
+    from tokenpulse.jobs import events as event_jobs, streams
+
+    base = sf_dir("sf0.01")
+    out = streams.stream_processed_events(spark, base)
+    expected = {
+        "processed-clickstream": event_jobs.enrich_clickstream(spark, base),
+        "processed-registrations": event_jobs.enrich_registrations(spark, base),
+        "processed-conversions": event_jobs.enrich_conversions(spark, base),
+    }
+    for topic, df in expected.items():
+        values = [r.value for r in out.filter(F.col("topic") == topic).collect()]
+        assert len(values) == df.count()
+        assert set(json.loads(values[0])) == set(df.columns)
+
+
+def test_reports_read_a_stored_warehouse_when_configured(spark):
+    from tokenpulse.jobs import reports
+    from tokenpulse.jobs.storage import materialize_stored_tables
+
+    base = sf_dir("sf0.01")
+    derived = rows(reports.conversion_funnel(spark, base))
+    warehouse = tempfile.mkdtemp(prefix="tokenpulse-stored-")
+    materialize_stored_tables(spark, base, warehouse).collect()
+    spark.conf.set("spark.tokenpulse.storedWarehouse", warehouse)
+    try:
+        stored = reports.conversion_funnel(spark, base)
+        assert "Aggregate" in stored._jdf.queryExecution().executedPlan().toString()
+        assert rows(stored) == derived
+    finally:
+        spark.conf.unset("spark.tokenpulse.storedWarehouse")
