@@ -205,3 +205,14 @@ def test_reports_read_a_stored_warehouse_when_configured(spark):
         assert rows(stored) == derived
     finally:
         spark.conf.unset("spark.tokenpulse.storedWarehouse")
+
+
+def test_event_store_with_a_dedupe_horizon_keeps_every_event_once(spark):
+    ce = tables.clickstream(spark, sf_dir("sf0.01"))
+    store = tempfile.mkdtemp(prefix="tokenpulse-store-") + "/store"
+    first, second = ce.filter("kafka_offset % 2 = 0"), ce.filter("kafka_offset % 2 = 1")
+    metrics.store_new_events(spark, first, 0, store)
+    metrics.store_new_events(spark, second, 1, store, horizon_days=3)
+    stored = spark.read.parquet(store)
+    assert stored.count() == stored.select(F.lower("event_id")).distinct().count()
+    assert stored.count() == dedupe.dedupe_clickstream(ce).count()
