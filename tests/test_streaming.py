@@ -18,7 +18,8 @@ from tokenpulse.jobs.inputs import stored_clickstream
 from tokenpulse.operators import dedupe, ingest as batch_ingest, spikes, windows
 from tokenpulse.sinks import storage
 from tokenpulse.sources import tables
-from tokenpulse.streaming import ingest, metrics, spikes as stream_spikes
+from tokenpulse import schemas as S
+from tokenpulse.streaming import ingest, metrics, publish, spikes as stream_spikes
 from tokenpulse.streaming.sources import read_all, run_to_end, stream_table
 
 TO_END = {"availableNow": True}
@@ -88,10 +89,18 @@ def test_window_summaries_stream_equals_batch(spark):
     base, _ = split_table("clickstream_events", ARRIVAL, 3)
     root = tempfile.mkdtemp(prefix="tokenpulse-sum-")
     source = stream_table(spark, base, "clickstream_events", max_files_per_trigger=1)
+
+    def send(rows, batch_id):
+        publish.publish_by_size(rows, S.TOPIC_METRICS, f"{root}/topics", batch_id)
+
     run_to_end(metrics.start_foreach(
-        source, lambda df, b: metrics.summaries_batch(spark, df, b, f"{root}/wh"),
+        source, lambda df, b: metrics.summaries_batch(spark, df, b, f"{root}/wh", publish=send),
         f"{root}/cp", "summaries_test", TO_END))
     got = metrics.read_summaries(spark, f"{root}/wh")
+    for topic in S.TOPIC_METRICS.values():
+        messages = read_all(spark, f"{root}/topics/{topic}")
+        assert messages.count() > 0
+        assert messages.filter(F.expr("try_parse_json(value)").isNull()).count() == 0
     ce = stored_clickstream(spark, sf_dir("sf0.01"))
     for size in (5, 15, 60):
         want = windows.site_window_summary(ce, size)
