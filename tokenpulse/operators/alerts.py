@@ -127,7 +127,7 @@ def traffic_drop_alert(ce: DataFrame, baseline_days: int = 7, ratio: float = 0.5
                           & (F.col("event_count") < F.lit(ratio) * F.col("baseline_mean"))
                           & (z < -z_threshold))
             .select(SITE, F.col("_t").alias("hour_start"), "event_count", "baseline_mean",
-                    (F.lit(1.0) - F.col("event_count") / F.col("baseline_mean"))
+                    (F.lit(1.0) - F.try_divide(F.col("event_count"), F.col("baseline_mean")))
                     .alias("drop_fraction"), z.alias("z_score")))
 
 
@@ -150,9 +150,10 @@ def conversion_rate_shift_alert(ce: DataFrame, conv: DataFrame, baseline_days: i
         .rangeBetween(-baseline_days, -1)
     scored = (daily.withColumn("_bv", F.sum("visitors").over(by_day))
               .withColumn("_bc", F.sum("converters").over(by_day))
-              .withColumn("conversion_rate", F.col("converters") / F.col("visitors"))
-              .withColumn("baseline_rate", F.col("_bc") / F.col("_bv")))
-    se = F.sqrt(F.col("baseline_rate") * (F.lit(1.0) - F.col("baseline_rate")) / F.col("visitors"))
+              .withColumn("conversion_rate", F.try_divide(F.col("converters"), F.col("visitors")))
+              .withColumn("baseline_rate", F.try_divide(F.col("_bc"), F.col("_bv"))))
+    se = F.sqrt(F.try_divide(F.col("baseline_rate") * (F.lit(1.0) - F.col("baseline_rate")),
+                            F.col("visitors")))
     scored = scored.withColumn("z_score", F.when(se > 0, (F.col("conversion_rate")
                                                           - F.col("baseline_rate")) / se))
     return (scored.filter((F.col("visitors") >= min_visitors) & (F.col("_bv") >= min_visitors)
@@ -191,7 +192,8 @@ def geographic_shift_alert(ce: DataFrame, baseline_days: int = 7, z_threshold: f
               .withColumn("baseline_events", F.sum("b").over(per_day))
               .withColumn("_k", F.count(F.lit(1)).over(per_day)))
     shares = shares.filter((F.col("events") > 0) & (F.col("baseline_events") > 0))
-    diff = F.abs(F.col("n") / F.col("events") - F.col("b") / F.col("baseline_events"))
+    diff = F.abs(F.try_divide(F.col("n"), F.col("events"))
+                 - F.try_divide(F.col("b"), F.col("baseline_events")))
     expected = F.col("events") * (F.col("b") + 1) / (F.col("baseline_events") + F.col("_k"))
     dist = (shares.groupBy(SITE, "day")
             .agg(F.max("events").alias("events"),

@@ -62,7 +62,7 @@ def user_features(ce: DataFrame, reg: DataFrame, conv: DataFrame) -> DataFrame:
         "user_id",
         *[F.log1p(F.greatest(F.coalesce(F.col(c), F.lit(0)).cast("double"), F.lit(0.0))).alias(c)
           for c in counts],
-        F.log1p(F.coalesce(F.col("events") / F.col("_sessions"), F.lit(0.0)))
+        F.log1p(F.coalesce(F.try_divide(F.col("events"), F.col("_sessions")), F.lit(0.0)))
         .alias("events_per_session"),
         F.coalesce("bot_share", F.lit(0.0)).alias("bot_share"),
         F.when(F.col("_registered").isNull() & (F.coalesce("conversions", F.lit(0)) > 0), 1.0)
