@@ -6,8 +6,9 @@ import pytest
 
 from helpers import assert_same_rows, sf_dir
 from tokenpulse.jobs import analytics, events, ingest as ingest_jobs, reports, storage as storage_jobs
-from tokenpulse.jobs import windows as window_jobs
+from tokenpulse.jobs import streams, windows as window_jobs
 from tokenpulse.operators import alerts, dedupe, enrich, spikes, validate, visits, windows
+from tokenpulse.operators import ingest as ingest_ops
 from tokenpulse.plans import business, funnels, health, realtime, rollups
 from tokenpulse.sinks import storage
 from tokenpulse.sources import topics
@@ -80,6 +81,12 @@ CASES = [
     (storage_jobs.write_partitioned_clickstream, storage.WRITE_PARTITIONED_CLICKSTREAM_SQL),
     (storage_jobs.apply_retention, storage.APPLY_RETENTION_SQL),
     (storage_jobs.upsert_segment_metrics, storage.UPSERT_SEGMENT_METRICS_SQL),
+    (reports.campaign_performance, business.CAMPAIGN_PERFORMANCE_SQL),
+    (reports.referral_funnel, business.REFERRAL_FUNNEL_SQL),
+    (analytics.revenue_metrics_view, business.REVENUE_METRICS_VIEW_SQL),
+    (streams.ingest_clickstream_stream, ingest_ops.INGEST_CLICKSTREAM_STREAM_SQL),
+    (streams.ingest_registration_stream, ingest_ops.INGEST_REGISTRATION_STREAM_SQL),
+    (streams.ingest_conversion_stream, ingest_ops.INGEST_CONVERSION_STREAM_SQL),
 ]
 
 
