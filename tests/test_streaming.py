@@ -225,3 +225,30 @@ def test_event_store_with_a_dedupe_horizon_keeps_every_event_once(spark):
     stored = spark.read.parquet(store)
     assert stored.count() == stored.select(F.lower("event_id")).distinct().count()
     assert stored.count() == dedupe.dedupe_clickstream(ce).count()
+
+
+def test_compacted_versions_equal_the_latest_view(spark):
+    from tokenpulse.streaming.sources import compact_versions
+
+    base, _ = split_table("clickstream_events", ARRIVAL, 3)
+    root = tempfile.mkdtemp(prefix="tokenpulse-cmp-")
+    source = stream_table(spark, base, "clickstream_events", max_files_per_trigger=1)
+    run_to_end(metrics.start_foreach(
+        source, lambda df, b: metrics.per_minute_batch(spark, df, b, f"{root}/wh"),
+        f"{root}/cp", "compact_test", TO_END))
+    compacted = compact_versions(spark, f"{root}/wh/events_per_minute",
+                                 ["timestamp", "ico_website_id"], f"{root}/compacted")
+    assert rows(spark.read.parquet(compacted)) == rows(metrics.read_per_minute(spark, f"{root}/wh"))
+
+
+def test_ingest_with_a_batch_horizon_matches_when_redeliveries_are_close(spark):
+    order = ["kafka_timestamp", "kafka_partition", "kafka_offset"]
+    base, _ = split_table("topic_messages", order, 3)
+    root = tempfile.mkdtemp(prefix="tokenpulse-hz-")
+    source = stream_table(spark, base, "topic_messages", max_files_per_trigger=1)
+    run_to_end(ingest.start_ingest(spark, source, "conversions", f"{root}/wh", f"{root}/cp",
+                                   TO_END, horizon_batches=5))
+    got = read_all(spark, f"{root}/wh/conversion_events").drop("kafka_partition", "kafka_offset")
+    want, _ = batch_ingest.ingest_topic(tables.topic_messages(spark, sf_dir("sf0.01")),
+                                        "conversions")
+    assert rows(got) == rows(want)
