@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tokenpulse import schemas as S
 from tokenpulse.functions.numeric import percent, percent_half_up
-from tokenpulse.functions.time import (DEFAULT_AS_OF, instant, to_instant, utc_midnight,
+from tokenpulse.functions.time import (DEFAULT_AS_OF, instant, utc_midnight,
                                        within_last)
 from tokenpulse.stored_sql import ALL_STORED_CTES, STORED_CLICKSTREAM_CTE
 
