@@ -313,3 +313,20 @@ def test_compat_paths_give_the_literal_values(spark):
     assert business.user_conversion_rate(users, buys, compat=True).collect()[0][0] == 75.0
     top = {r.ico_website_id for r in realtime.top_sites_24h(sites, ce, as_of, compat=True).collect()}
     assert top == {1, 3}
+
+
+def test_catalogue_append_is_idempotent(spark):
+    import os
+    import tempfile
+
+    from tokenpulse.jobs.storage import append_sites
+
+    t = dt.datetime(2026, 1, 1, tzinfo=UTC)
+    seed = spark.createDataFrame(
+        [(1, "One", "one.example", None, None, None, None, t),
+         (2, "Two", "two.example", None, None, None, None, t)],
+        "id int, name string, domain string, token_symbol string, category string, "
+        "target_raise long, launch_date date, created_at timestamp")
+    path = os.path.join(tempfile.mkdtemp(prefix="tokenpulse-sites-"), "catalogue")
+    assert append_sites(spark, seed, path).count() == 2
+    assert append_sites(spark, seed, path).count() == 2
