@@ -53,6 +53,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if root:
+        if not sc.getCheckpointDir():
+            # DataFrame.checkpoint() needs the context's folder, not just the setting.
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
