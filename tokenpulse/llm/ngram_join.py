@@ -239,7 +239,11 @@ class _Join:
             .withColumn("group", F.coalesce("group", "id")) \
             .withColumn("other", F.min("group").over(tile) != F.max("group").over(tile)).where("other") \
             .withColumn("block", F.floor((F.row_number().over(tile.orderBy("id")) - 1) / BLOCK)) \
-            .withColumn("blocks", F.max("block").over(tile)).drop("other").checkpoint()
+            .withColumn("blocks", F.max("block").over(tile)) \
+            .withColumns({f"members_{i}": F.sum(F.xxhash64(F.lit(i), "id") % (1 << 40)).over(tile) for i in (1, 2)}) \
+            .drop("other").checkpoint()
+        # Similar sets agree in many segments; of tiles with the same members, one is enough.
+        apart = apart.join(apart.groupBy("members_1", "members_2").agg(F.min("tile").alias("tile")).select("tile"), "tile", "left_semi")
         marks = self.pick(apart.select("id").distinct()).mapInArrow(
             _signature_rows(self.size, self.bands), "id long, n long, band int, own array<long>, next array<long>")
         more = apart.join(marks, "id") \
