@@ -79,8 +79,8 @@ class Bands:
         return keys if count - full.sum() > RESERVE else keys[full]
 
     def bitmap(self, shingles: np.ndarray, band: int) -> np.ndarray:
-        """Parity bitmap of about one bit per shingle; a differing bit proves a differing shingle."""
-        words = self.tops[band] // 64 + 1
+        """Parity bitmap of about one bit per shingle, and more for small sets; a differing bit proves a differing shingle."""
+        words = self.tops[band] // 64 + 6
         slot = (mix(shingles) >> np.uint64(32)) * np.uint64(words * 64) >> np.uint64(32)
         bits = (np.bincount(slot.astype(np.int64), minlength=words * 64) & 1).astype(np.uint8)
         return np.packbits(bits).view(np.int64)
