@@ -42,8 +42,8 @@ class PieceEncoder:
         return self.model.decode(self.model.encode(probe)) == probe
 
     def _word(self, word: str) -> bytes:
-        # The model puts one mark before its input, so the word goes in without its first.
-        ids = np.array(self.model.encode(word[1:]), dtype="<u4").tobytes()
+        # The model puts one mark before its input, so the word goes in without its first. It leaves empty input empty.
+        ids = np.array(self.model.encode(word[1:]) or [self.model.piece_to_id(MARK)], dtype="<u4").tobytes()
         if len(word) <= LONGEST_WORD:
             if len(self.table) >= TABLE_WORDS:
                 self.table.clear()
