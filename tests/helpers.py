@@ -55,6 +55,15 @@ def _norm(v):
     return v
 
 
+def _same(a, b) -> bool:
+    """Equality of normalised values; floats may differ in their last kept digit."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_same, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    return a == b
+
+
 def _sort_key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
@@ -76,5 +85,5 @@ def assert_same_rows(df, sql: str, base: str, ordered: bool = False) -> int:
         b = sorted(b, key=_sort_key)
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
-        assert x == y, (x, y)
+        assert _same(x, y), (x, y)
     return len(a)

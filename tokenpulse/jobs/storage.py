@@ -3,7 +3,6 @@ checkpoint root, reads the written table back and returns it."""
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from tokenpulse.jobs.inputs import stored_clickstream, stored_conversions, store
 from tokenpulse.operators import windows
 from tokenpulse.plans import funnels
 from tokenpulse.session import checkpoint_root, work_dir
+from tokenpulse.streaming.sources import table_exists
 from tokenpulse.sinks import storage
 from tokenpulse.sources import tables
 
@@ -36,7 +36,7 @@ def apply_retention(spark: SparkSession, base: str) -> DataFrame:
 def append_sites(spark: SparkSession, seed: DataFrame, path: str) -> DataFrame:
     """Append the seed's new sites to the catalogue stored at ``path``."""
     checkpoint_root(spark)
-    existing = spark.read.parquet(path) if os.path.exists(path) else None
+    existing = spark.read.parquet(path) if table_exists(spark, path) else None
     new = storage.load_sites(seed, existing)
     new.write.mode("append").parquet(path)
     return spark.read.parquet(path).select(*S.SITE_FIELDS)

@@ -32,8 +32,7 @@ def _session_flags(ce: DataFrame, keys: list[str]) -> DataFrame:
     Pre-aggregating per session replaces several distinct counts per site
     with plain counts, and spreads a busy site over many session keys.
     """
-    return (ce.filter(F.col("session_id").isNotNull())
-            .groupBy(*keys, "session_id")
+    return (ce.groupBy(*keys, "session_id")
             .agg(F.max((F.col("event_type") == "page_view").cast("int")).alias("_viewed"),
                  F.max((F.col("page_type") == "register").cast("int")).alias("_register")))
 
@@ -41,9 +40,10 @@ def _session_flags(ce: DataFrame, keys: list[str]) -> DataFrame:
 def _traffic(ce: DataFrame, keys: list[str], visitors_any_event: bool = False) -> DataFrame:
     flags = _session_flags(ce, keys)
     visitor = F.lit(1) if visitors_any_event else F.col("_viewed")
+    # Events without a session keep their group but count as no visitor.
+    count = lambda flag: F.coalesce(F.sum(F.when(F.col("session_id").isNotNull(), flag)), F.lit(0)).cast("long")
     return (flags.groupBy(*keys)
-            .agg(F.sum(visitor).cast("long").alias("visitors"),
-                 F.sum("_register").cast("long").alias("register_views")))
+            .agg(count(visitor).alias("visitors"), count(F.col("_register")).alias("register_views")))
 
 
 def registered_outcomes(reg: DataFrame, conv: DataFrame, presale_only: bool = False) -> DataFrame:

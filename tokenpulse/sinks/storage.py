@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from tokenpulse import schemas as S
 from tokenpulse.functions.time import (DEFAULT_AS_OF, DEFAULT_UPSERT_AS_OF, instant, to_instant,
@@ -75,7 +76,7 @@ def retain_partitions(spark: SparkSession, path: str, out_path: str, as_of=DEFAU
 
 # ---------------------------------------------------------------- site catalogue
 
-def load_sites(seed: DataFrame, existing: DataFrame | None = None, max_rounds: int = 64) -> DataFrame:
+def load_sites(seed: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Sites added to a catalogue from ``seed`` in ``(created_at, id)`` order
     (rows tied on both are taken by domain, then name).
 
@@ -91,7 +92,7 @@ def load_sites(seed: DataFrame, existing: DataFrame | None = None, max_rounds: i
         known_ids = existing.select("id").distinct()
         known_domains = existing.select("domain").distinct()
         rows = rows.join(known_ids, "id", "left_anti").join(known_domains, "domain", "left_anti")
-    for _ in range(max_rounds):
+    while True:
         first_id = rows.groupBy("id").agg(F.min("_ord").alias("_ord"))
         first_domain = rows.groupBy("domain").agg(F.min("_ord").alias("_ord"))
         accepted = (rows.join(first_id, ["id", "_ord"], "left_semi")
@@ -113,7 +114,8 @@ MEASURES_REPLACED = ["total_events", "unique_sessions", "unique_users", "page_vi
 
 def _match_key(df: DataFrame) -> DataFrame:
     return (df.withColumn("_mc", F.coalesce(F.col("country"), F.lit("")))
-            .withColumn("_md", F.coalesce(F.col("device_type"), F.lit(""))))
+            .withColumn("_md", F.coalesce(F.col("device_type"), F.lit("")))
+            .withColumn("_ms", F.coalesce(F.col(SITE).cast("string"), F.lit(""))))
 
 
 def upsert_segment_metrics(stored: DataFrame, incoming: DataFrame, as_of=DEFAULT_UPSERT_AS_OF) -> DataFrame:
@@ -124,16 +126,16 @@ def upsert_segment_metrics(stored: DataFrame, incoming: DataFrame, as_of=DEFAULT
     an unmatched incoming row is added with the other measures 0 and
     ``created_at = as_of``; unmatched stored rows stay as they are.
     """
-    key = ["window_start", SITE, "_mc", "_md"]
+    key = ["window_start", "_ms", "_mc", "_md"]
     inc = _match_key(incoming)
-    # Null and empty text share one match key; keep one incoming row per key.
-    inc = (inc.groupBy(*key)
+    # Null and empty text share one match key; a stored row takes one incoming row per key.
+    one = (inc.groupBy(*key)
            .agg(F.min_by(F.struct("country", "device_type", *MEASURES_REPLACED),
                          F.struct(F.col("country").isNotNull(), "country",
                                   F.col("device_type").isNotNull(), "device_type")).alias("_r"))
            .select(*key, "_r.*"))
     cur = _match_key(stored)
-    updates = inc.select(*key, F.lit(True).alias("_matched"),
+    updates = one.select(*key, F.lit(True).alias("_matched"),
                          *[F.col(m).alias(f"_new_{m}") for m in MEASURES_REPLACED])
     merged = cur.join(updates, key, "left")
     kept = merged.select(*[F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c))
@@ -168,6 +170,8 @@ def upsert_metrics_table(spark: SparkSession, path: str, incoming: DataFrame,
     Only the dates the incoming rows touch are read and rewritten; the merged
     rows are staged in a fresh folder before they replace those partitions.
     """
+    if incoming.isEmpty():
+        return
     dates = incoming.select(utc_date(F.col("window_start")).alias("metric_date")).distinct()
     stored = spark.read.parquet(path).join(dates, "metric_date", "left_semi")
     merged = upsert_segment_metrics(stored.drop("metric_date"), incoming, as_of) \
@@ -195,9 +199,10 @@ def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 1000,
                properties: dict | None = None) -> None:
     """Append ``df`` to a database table over JDBC, ``batch_size`` rows per insert batch.
 
-    Inside a stream's ``foreachBatch`` this gives at-least-once appends.
+    Databases have no map type, so maps are stored as JSON text. Inside a stream's ``foreachBatch`` this gives at-least-once appends.
     """
-    (df.write.mode("append").option("batchsize", str(batch_size))
+    maps = {f.name: F.to_json(f.name) for f in df.schema if isinstance(f.dataType, MapType)}
+    (df.withColumns(maps).write.mode("append").option("batchsize", str(batch_size))
      .jdbc(url, table, properties=properties or {}))
 
 
