@@ -9,7 +9,8 @@ from tokenpulse.functions import rules
 from tokenpulse.jobs.storage import append_sites
 from tokenpulse.plans import funnels
 from tokenpulse.sinks import storage
-from tokenpulse.streaming.sources import read_before, write_batch_partition
+from tokenpulse.sources import topics
+from tokenpulse.streaming import metrics
 
 WINDOW = dt.datetime(2026, 3, 1)
 SEGMENT = ("window_start timestamp, ico_website_id int, country string, device_type string, total_events long, "
@@ -43,12 +44,24 @@ def test_upsert_without_incoming_rows(spark, tmp_path):
     assert storage.read_metrics_table(spark, path).count() == 1
 
 
-def test_batches_without_rows_are_no_earlier_rows(spark, tmp_path):
-    path, rows = str(tmp_path / "t"), spark.range(3)
-    write_batch_partition(rows.limit(0), path, 0)
-    assert read_before(spark, path, 1) is None
-    write_batch_partition(rows, path, 1)
-    assert read_before(spark, path, 2).count() == 3
+def test_event_store_after_a_batch_without_rows(spark, tmp_path):
+    events = spark.createDataFrame([("e1", WINDOW, WINDOW, 0, 1)], "event_id string, timestamp timestamp, created_at timestamp, "
+                                   "kafka_partition int, kafka_offset long")
+    events = events.withColumns({c: F.lit(None).cast("string") for c in S.CLICKSTREAM_FIELDS if c not in events.columns})
+    for batch_id, (batch, new) in enumerate([(events.limit(0), 0), (events, 1), (events, 0)]):
+        assert metrics.store_new_events(spark, batch, batch_id, str(tmp_path / "event_store")).count() == new
+        metrics.per_minute_batch(spark, batch, batch_id, str(tmp_path))
+    assert metrics.read_per_minute(spark, str(tmp_path)).count() == 1
+
+
+def test_only_whole_json_objects_are_parsed(spark):
+    """The values are made up for this test."""
+    good = ['{"a":1}', ' {"a":1}\n', '{}', '{"a":1,"a":2}', '{"a":{"b":"}"}}']
+    bad = ["{'a':1}", '{"a":1} x}', '{"a":1}{"b":2}', '{"a":1},"b":{"c":1}', '{"a":1', "[1]", "null", '"{}"', "", None]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(good + bad)], "i int, value string")
+    decoded = topics.decode_messages(rows).select("i", "parsed", "keys", topics.field("a", "string").alias("a")).orderBy("i").collect()
+    assert [r.parsed for r in decoded] == [True] * len(good) + [False] * len(bad)
+    assert [r.a for r in decoded[:4]] == ["1", "1", None, "2"]
 
 
 def test_site_catalogue_loads_once(spark, tmp_path):

@@ -8,6 +8,7 @@ arrival order, one file per micro-batch.
 import os
 import tempfile
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
@@ -125,27 +126,32 @@ def test_segment_upsert_stream_equals_batch(spark):
 
 
 @pytest.mark.parametrize("kind", ["clickstream", "registrations", "conversions"])
-def test_ingest_stream_equals_batch_across_restart(spark, kind):
-    order = ["kafka_timestamp", "kafka_partition", "kafka_offset"]
-    base, rest = split_table("topic_messages", order, 4, first_parts=2)
+def test_ingest_stream_gives_the_same_tables_for_any_order_of_batches(spark, kind):
+    """The latest messages come first, after a batch of other topics only; then a restart."""
+    messages = pq.read_table(os.path.join(sf_dir("sf0.01"), "topic_messages.parquet"))
+    messages = messages.sort_by([("kafka_timestamp", "descending")])
+    own = pc.equal(messages["topic"], S.KINDS[kind][2])
+    mine = messages.filter(own)
+    size = -(-mine.num_rows // 3)
+    batches = [messages.filter(pc.invert(own)), *(mine.slice(i * size, size) for i in range(3))]
+    base = tempfile.mkdtemp(prefix="tokenpulse-order-")
     root = tempfile.mkdtemp(prefix=f"tokenpulse-ingest-{kind}-")
+    os.makedirs(f"{base}/topic_messages.parquet")
 
-    def run():
+    def land_and_run(numbers):
+        for i in numbers:
+            pq.write_table(batches[i], f"{base}/topic_messages.parquet/part-{i}.parquet")
         source = stream_table(spark, base, "topic_messages", max_files_per_trigger=1)
-        run_to_end(ingest.start_ingest(spark, source, kind, f"{root}/wh", f"{root}/cp", TO_END))
+        run_to_end(ingest.start_ingest(source, kind, f"{root}/wh", f"{root}/cp", TO_END))
 
-    run()
-    rest()
-    run()
-    got = read_all(spark, f"{root}/wh/{ingest.STORED_TABLES[kind]}").drop(
-        "kafka_partition", "kafka_offset")
-    want, _ = batch_ingest.ingest_topic(tables.topic_messages(spark, sf_dir("sf0.01")), kind)
-    assert got.count() > 0
-    assert rows(got) == rows(want)
-    quarantine = read_all(spark, f"{root}/wh/quarantine/{ingest.STORED_TABLES[kind]}")
-    topic_rows = tables.topic_messages(spark, sf_dir("sf0.01")).filter(
-        F.col("topic") == batch_ingest.S.KINDS[kind][2]).count()
-    assert got.count() + quarantine.count() == topic_rows
+    land_and_run([0])
+    assert ingest.stored_events(spark, f"{root}/wh", kind).count() == 0
+    land_and_run([1, 2])
+    land_and_run([3])
+    want, left_out = batch_ingest.ingest_topic(tables.topic_messages(spark, sf_dir("sf0.01")), kind)
+    stored = rows(ingest.stored_events(spark, f"{root}/wh", kind))
+    assert stored and stored == rows(want)
+    assert rows(ingest.quarantined_messages(spark, f"{root}/wh", kind)) == rows(left_out)
 
 
 def test_spike_stream_equals_batch_when_arrival_follows_time(spark):
@@ -216,12 +222,12 @@ def test_reports_read_a_stored_warehouse_when_configured(spark):
         spark.conf.unset("spark.tokenpulse.storedWarehouse")
 
 
-def test_event_store_with_a_dedupe_horizon_keeps_every_event_once(spark):
+def test_event_store_keeps_every_event_once(spark):
     ce = tables.clickstream(spark, sf_dir("sf0.01"))
     store = tempfile.mkdtemp(prefix="tokenpulse-store-") + "/store"
     first, second = ce.filter("kafka_offset % 2 = 0"), ce.filter("kafka_offset % 2 = 1")
     metrics.store_new_events(spark, first, 0, store)
-    metrics.store_new_events(spark, second, 1, store, horizon_days=3)
+    metrics.store_new_events(spark, second, 1, store)
     stored = spark.read.parquet(store)
     assert stored.count() == stored.select(F.lower("event_id")).distinct().count()
     assert stored.count() == dedupe.dedupe_clickstream(ce).count()
@@ -239,16 +245,3 @@ def test_compacted_versions_equal_the_latest_view(spark):
     compacted = compact_versions(spark, f"{root}/wh/events_per_minute",
                                  ["timestamp", "ico_website_id"], f"{root}/compacted")
     assert rows(spark.read.parquet(compacted)) == rows(metrics.read_per_minute(spark, f"{root}/wh"))
-
-
-def test_ingest_with_a_batch_horizon_matches_when_redeliveries_are_close(spark):
-    order = ["kafka_timestamp", "kafka_partition", "kafka_offset"]
-    base, _ = split_table("topic_messages", order, 3)
-    root = tempfile.mkdtemp(prefix="tokenpulse-hz-")
-    source = stream_table(spark, base, "topic_messages", max_files_per_trigger=1)
-    run_to_end(ingest.start_ingest(spark, source, "conversions", f"{root}/wh", f"{root}/cp",
-                                   TO_END, horizon_batches=5))
-    got = read_all(spark, f"{root}/wh/conversion_events").drop("kafka_partition", "kafka_offset")
-    want, _ = batch_ingest.ingest_topic(tables.topic_messages(spark, sf_dir("sf0.01")),
-                                        "conversions")
-    assert rows(got) == rows(want)
