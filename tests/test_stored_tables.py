@@ -1,13 +1,18 @@
 """Stored tables stay right when batches are empty, keys are missing, or a load is repeated."""
 
 import datetime as dt
+import glob
+import os
 
 from pyspark.sql import functions as F
 
+from helpers import sf_dir
 from tokenpulse import schemas as S
 from tokenpulse.functions import rules
+from tokenpulse.jobs import events
 from tokenpulse.jobs.storage import append_sites
 from tokenpulse.plans import funnels
+from tokenpulse.session import checkpoint_root
 from tokenpulse.sinks import storage
 from tokenpulse.sources import topics
 from tokenpulse.streaming import metrics
@@ -86,3 +91,25 @@ def test_ipv6_with_ipv4_ending(spark):
     bad = ["1:2:3:4:5:6:7:1.2.3.4", "1::2::1.2.3.4", "::1.2.3.400"]
     rows = spark.createDataFrame([(x,) for x in good + bad], "ip string").where(F.col("ip").rlike(rules.IPV6_PATTERN)).collect()
     assert [r.ip for r in rows] == good
+
+
+def test_appending_the_same_rows_again_adds_nothing(spark, tmp_path):
+    rows = spark.createDataFrame([("A", 1), ("b", None), (None, 3)], "id string, n int")
+    again = rows.selectExpr("lower(id) AS id", "n").union(spark.createDataFrame([("c", 4)], rows.schema))
+    for batch, total in ((rows.limit(0), 0), (rows, 3), (again, 4)):
+        assert storage.append_new(batch, str(tmp_path / "t"), ["lower(id)"]).count() == total
+
+
+def written(spark, name):
+    """The newest output of that name below the shared folder."""
+    folders = glob.glob(checkpoint_root(spark).removeprefix("file:") + f"/{name}-*")
+    return spark.read.parquet(max(folders, key=os.path.getmtime))
+
+
+def test_jobs_leave_messages_and_quarantined_rows(spark):
+    base = sf_dir("odd")
+    enriched = events.enrich_conversions(spark, base)
+    assert written(spark, "processed-conversions-messages").count() == enriched.count() > 0
+    refused = events.validate_registrations(spark, base).where("not valid").count()
+    quarantined = written(spark, "user_registrations-quarantine")
+    assert quarantined.count() == refused > 0 and quarantined.where("size(broken) = 0").count() == 0

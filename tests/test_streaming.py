@@ -211,6 +211,7 @@ def test_reports_read_a_stored_warehouse_when_configured(spark):
 
     base = sf_dir("sf0.01")
     derived = rows(reports.conversion_funnel(spark, base))
+    campaigns = rows(reports.campaign_performance(spark, base))
     warehouse = tempfile.mkdtemp(prefix="tokenpulse-stored-")
     materialize_stored_tables(spark, base, warehouse).collect()
     spark.conf.set("spark.tokenpulse.storedWarehouse", warehouse)
@@ -218,6 +219,7 @@ def test_reports_read_a_stored_warehouse_when_configured(spark):
         stored = reports.conversion_funnel(spark, base)
         assert "Aggregate" in stored._jdf.queryExecution().executedPlan().toString()
         assert rows(stored) == derived
+        assert rows(reports.campaign_performance(spark, base)) == campaigns
     finally:
         spark.conf.unset("spark.tokenpulse.storedWarehouse")
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tokenpulse import schemas as S
+from tokenpulse.jobs import outputs
 from tokenpulse.jobs.inputs import stored_clickstream, stored_conversions, stored_registrations
 from tokenpulse.operators import alerts, fraud, spikes, visits
 from tokenpulse.plans import business, rollups
@@ -17,8 +19,10 @@ REG_PROFILE = ["user_id", "email", "wallet_address", "country", "timestamp", "co
 
 
 def traffic_spikes(spark: SparkSession, base: str) -> DataFrame:
-    return spikes.traffic_spikes(
+    """Spike alerts, published to the anomalies topic."""
+    alerts_found = spikes.traffic_spikes(
         stored_clickstream(spark, base, ["event_id", "timestamp", "ico_website_id"]))
+    return outputs.published(alerts_found, S.TOPIC_ANOMALIES)
 
 
 def sessionize_visits(spark: SparkSession, base: str) -> DataFrame:

@@ -8,23 +8,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenpulse import schemas as S
+from tokenpulse.jobs import outputs
 from tokenpulse.jobs.inputs import stored_registrations
 from tokenpulse.operators import dedupe, enrich, validate
+from tokenpulse.session import work_dir
+from tokenpulse.sinks import storage
 from tokenpulse.sources import tables
 
 POS = ["kafka_partition", "kafka_offset"]
 
 
 def dedupe_clickstream(spark: SparkSession, base: str) -> DataFrame:
-    return dedupe.dedupe_clickstream(tables.clickstream(spark, base))
+    """Append the events not yet stored to the stored clickstream."""
+    return storage.append_new(dedupe.dedupe_clickstream(tables.clickstream(spark, base)),
+                              work_dir(spark, "clickstream_events"), ["lower(event_id)"])
 
 
 def dedupe_registrations(spark: SparkSession, base: str) -> DataFrame:
-    return dedupe.dedupe_registrations(tables.registrations(spark, base))
+    """Append the users not yet stored; sign-ups that reuse a registration id are quarantined."""
+    kept, conflicts = dedupe.split_registrations(tables.registrations(spark, base))
+    outputs.quarantine(conflicts, "user_registrations")
+    return storage.append_new(kept, work_dir(spark, "user_registrations"), ["user_id"])
 
 
 def dedupe_conversions(spark: SparkSession, base: str) -> DataFrame:
-    return dedupe.dedupe_conversions(tables.conversions(spark, base))
+    """Append the conversions not yet stored to the stored conversions."""
+    return storage.append_new(dedupe.dedupe_conversions(tables.conversions(spark, base)),
+                              work_dir(spark, "conversion_events"), ["lower(conversion_id)"])
 
 
 def clean_clickstream(spark: SparkSession, base: str) -> DataFrame:
@@ -68,33 +78,42 @@ def assign_ab_variant(spark: SparkSession, base: str) -> DataFrame:
 
 
 def enrich_clickstream(spark: SparkSession, base: str) -> DataFrame:
-    return enrich.enrich_clickstream(tables.clickstream(spark, base)) \
+    rows = enrich.enrich_clickstream(tables.clickstream(spark, base))
+    return outputs.published(rows, S.TOPIC_PROCESSED["clickstream"]) \
         .select(*POS, "event_id", "session_id", "is_bot", "session_length_category",
                 "processed_at")
 
 
 def enrich_registrations(spark: SparkSession, base: str) -> DataFrame:
-    return enrich.enrich_registrations(tables.registrations(spark, base)) \
+    rows = enrich.enrich_registrations(tables.registrations(spark, base))
+    return outputs.published(rows, S.TOPIC_PROCESSED["registrations"]) \
         .select(*POS, "user_id", "email", "email_domain", "is_corporate_email", "processed_at")
 
 
 def enrich_conversions(spark: SparkSession, base: str) -> DataFrame:
-    return enrich.enrich_conversions(tables.conversions(spark, base)) \
+    rows = enrich.enrich_conversions(tables.conversions(spark, base))
+    return outputs.published(rows, S.TOPIC_PROCESSED["conversions"]) \
         .select(*POS, "conversion_id", "conversion_category", "requires_review", "processed_at")
 
 
+def _validate(landed: DataFrame, kind: str, table: str, key: str) -> DataFrame:
+    """Check every message; the rejected rows go to quarantine with the rules they break."""
+    outputs.quarantine(validate.validate_events(landed, kind)[1], table)
+    return validate.validation_report(landed, kind, key)
+
+
 def validate_clickstream(spark: SparkSession, base: str) -> DataFrame:
-    return validate.validation_report(tables.clickstream(spark, base), "clickstream", "event_id")
+    return _validate(tables.clickstream(spark, base), "clickstream", "clickstream_events", "event_id")
 
 
 def validate_registrations(spark: SparkSession, base: str) -> DataFrame:
-    return validate.validation_report(tables.registrations(spark, base), "registrations",
-                                      "registration_id")
+    return _validate(tables.registrations(spark, base), "registrations", "user_registrations",
+                     "registration_id")
 
 
 def validate_conversions(spark: SparkSession, base: str) -> DataFrame:
-    return validate.validation_report(tables.conversions(spark, base), "conversions",
-                                      "conversion_id")
+    return _validate(tables.conversions(spark, base), "conversions", "conversion_events",
+                     "conversion_id")
 
 
 def quality_report(spark: SparkSession, base: str) -> DataFrame:

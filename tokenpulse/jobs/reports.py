@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tokenpulse.jobs import outputs
 from tokenpulse.jobs.inputs import sites, stored_clickstream, stored_conversions, stored_registrations
 from tokenpulse.plans import business, funnels, health, realtime
 from tokenpulse.sources import tables
@@ -40,9 +41,10 @@ def funnel_top_sites(spark: SparkSession, base: str) -> DataFrame:
 
 
 def traffic_funnel(spark: SparkSession, base: str) -> DataFrame:
-    return funnels.traffic_funnel(stored_clickstream(spark, base, CE_TRAFFIC),
+    rows = funnels.traffic_funnel(stored_clickstream(spark, base, CE_TRAFFIC),
                                   stored_registrations(spark, base, REG_SITE),
                                   stored_conversions(spark, base, CONV_VALUE))
+    return outputs.snapshot(rows, "traffic_funnel")
 
 
 def session_funnel(spark: SparkSession, base: str) -> DataFrame:
@@ -58,7 +60,8 @@ def top_projects(spark: SparkSession, base: str) -> DataFrame:
 
 
 def session_activity(spark: SparkSession, base: str) -> DataFrame:
-    return funnels.session_activity(stored_clickstream(spark, base, CE_TRAFFIC))
+    rows = funnels.session_activity(stored_clickstream(spark, base, CE_TRAFFIC))
+    return outputs.snapshot(rows, "session_activity")
 
 
 def active_users(spark: SparkSession, base: str) -> DataFrame:
@@ -157,7 +160,8 @@ def recent_events(spark: SparkSession, base: str) -> DataFrame:
     return health.recent_events(stored_clickstream(spark, base, CE_LANDING), sites(spark, base))
 
 
-REG_CAMPAIGN = ["user_id", "utm_source", "utm_campaign", "referral_source", "kyc_completed"]
+REG_CAMPAIGN = ["user_id", "utm_source", "utm_campaign", "kyc_completed"]
+REG_REFERRAL = ["user_id", "referral_source", "kyc_completed"]
 
 
 def campaign_performance(spark: SparkSession, base: str) -> DataFrame:
@@ -166,7 +170,7 @@ def campaign_performance(spark: SparkSession, base: str) -> DataFrame:
 
 
 def referral_funnel(spark: SparkSession, base: str) -> DataFrame:
-    return business.referral_funnel(stored_registrations(spark, base, REG_CAMPAIGN),
+    return business.referral_funnel(stored_registrations(spark, base, REG_REFERRAL),
                                     stored_conversions(spark, base, CONV_VALUE))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenpulse import schemas as S
 from tokenpulse.functions.time import DEFAULT_AS_OF, DEFAULT_UPSERT_AS_OF, instant
 from tokenpulse.jobs.inputs import stored_clickstream, stored_conversions, stored_registrations
-from tokenpulse.operators import windows
+from tokenpulse.operators import dedupe, windows
 from tokenpulse.plans import funnels
 from tokenpulse.session import checkpoint_root, work_dir
 from tokenpulse.streaming.sources import table_exists
@@ -18,6 +18,8 @@ from tokenpulse.sinks import storage
 from tokenpulse.sources import tables
 
 CE_COLUMNS = S.CLICKSTREAM_FIELDS + ["created_at"]
+# Campaign reports need two columns beside the stored fields.
+REGISTRATION_COLUMNS = S.REGISTRATION_FIELDS + ["created_at", "utm_source", "utm_campaign"]
 
 
 def write_partitioned_clickstream(spark: SparkSession, base: str) -> DataFrame:
@@ -114,13 +116,14 @@ def materialize_stored_tables(spark: SparkSession, base: str, warehouse: str) ->
     Point ``spark.tokenpulse.storedWarehouse`` at ``warehouse`` to have
     reports read these tables instead of deduplicating landed rows.
     """
-    ce = storage.with_event_partitions(stored_clickstream(spark, base)).drop("event_month")
-    (ce.repartition("event_date").sortWithinPartitions("timestamp")
+    ce = storage.with_event_partitions(dedupe.dedupe_clickstream(tables.clickstream(spark, base)))
+    # Ranges split a busy day over several tasks.
+    (ce.drop("event_month").repartitionByRange("event_date", "timestamp").sortWithinPartitions("event_date", "timestamp")
      .write.mode("overwrite").partitionBy("event_date").parquet(f"{warehouse}/clickstream_events"))
-    stored_registrations(spark, base).write.mode("overwrite").parquet(
-        f"{warehouse}/user_registrations")
-    stored_conversions(spark, base).write.mode("overwrite").parquet(
-        f"{warehouse}/conversion_events")
+    dedupe.dedupe_registrations(tables.registrations(spark, base), REGISTRATION_COLUMNS) \
+        .write.mode("overwrite").parquet(f"{warehouse}/user_registrations")
+    dedupe.dedupe_conversions(tables.conversions(spark, base)) \
+        .write.mode("overwrite").parquet(f"{warehouse}/conversion_events")
     parts = [spark.read.parquet(f"{warehouse}/{name}").agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("table_name"), "rows")
              for name in ("clickstream_events", "user_registrations", "conversion_events")]

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tokenpulse import schemas as S
+from tokenpulse.jobs import outputs
 from tokenpulse.jobs.inputs import stored_clickstream
 from tokenpulse.operators import windows
+from tokenpulse.session import work_dir
+from tokenpulse.sinks import storage
 
 # Columns the window metrics read from the stored clickstream.
 CE_WINDOW = ["event_id", "session_id", "user_id", "timestamp", "event_type", "ico_website_id",
@@ -13,7 +17,10 @@ CE_WINDOW = ["event_id", "session_id", "user_id", "timestamp", "event_type", "ic
 
 
 def events_per_minute(spark: SparkSession, base: str) -> DataFrame:
-    return windows.events_per_minute(stored_clickstream(spark, base, ["timestamp", "ico_website_id"]))
+    """Append the minutes not yet stored to the realtime metrics table."""
+    series = windows.events_per_minute(stored_clickstream(spark, base, ["timestamp", "ico_website_id"]))
+    return storage.append_new(series, work_dir(spark, "realtime_metrics"),
+                              ["timestamp", "metric_name", "ico_website_id"])
 
 
 def site_window_metrics(spark: SparkSession, base: str) -> DataFrame:
@@ -33,7 +40,9 @@ def window_top_countries(spark: SparkSession, base: str) -> DataFrame:
 
 
 def site_window_summary(spark: SparkSession, base: str) -> DataFrame:
-    return windows.site_window_summary(stored_clickstream(spark, base, CE_WINDOW))
+    """Five-minute records per site, published to the metrics topic of their size."""
+    rows = windows.site_window_summary(stored_clickstream(spark, base, CE_WINDOW))
+    return outputs.published(rows, S.TOPIC_METRICS[5])
 
 
 def segment_metrics_5min(spark: SparkSession, base: str) -> DataFrame:

@@ -20,6 +20,7 @@ from tokenpulse.functions.time import (DEFAULT_AS_OF, DEFAULT_UPSERT_AS_OF, inst
                                        utc_date)
 from tokenpulse.session import work_dir
 from tokenpulse.stored_sql import STORED_CLICKSTREAM_CTE
+from tokenpulse.streaming.sources import table_exists
 
 SITE = "ico_website_id"
 
@@ -206,6 +207,21 @@ def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 1000,
      .jdbc(url, table, properties=properties or {}))
 
 
+def append_new(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Append the rows whose ``keys`` (SQL expressions) the table at ``path`` lacks; return the table.
+
+    Null keys equal each other. Appending the same rows again adds nothing.
+    """
+    spark = rows.sparkSession
+    table = spark.read.schema(rows.schema)
+    if table_exists(spark, path):
+        stored = table.parquet(path).selectExpr(*[f"{key} AS _key{i}" for i, key in enumerate(keys)])
+        same = [F.expr(key).eqNullSafe(F.col(f"_key{i}")) for i, key in enumerate(keys)]
+        rows = rows.join(stored, same, "left_anti")
+    rows.write.mode("append").parquet(path)
+    return table.parquet(path)
+
+
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Replace the snapshot stored at ``path`` (a folder owned by the snapshot job)."""
     df.write.mode("overwrite").parquet(path)
