@@ -208,6 +208,7 @@ class _Join:
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose shingle sets reach the threshold: bitmaps first, then exact intersections."""
+        pairs = pairs.checkpoint()
         ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         marks = self.pick(ends).mapInArrow(_signature_rows(self.size, self.bands),
                                            "id long, n long, band int, own array<long>, next array<long>")
