@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenpulse import schemas as S
@@ -29,11 +29,12 @@ def _per_step_counts(ce: DataFrame, step_seconds: int) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("event_count")))
 
 
-def _zero_filled(counts: DataFrame, step_seconds: int, lead_steps: int) -> DataFrame:
-    """Every step of each site from ``lead_steps`` before its first count to its last."""
+def _zero_filled(counts: DataFrame, step_seconds: int, lead_steps: int,
+                 last: Column | None = None) -> DataFrame:
+    """Every step of each site from ``lead_steps`` before its first count to its last, or to ``last``."""
     step = F.expr(f"INTERVAL {step_seconds} SECONDS")
     span = (counts.groupBy(SITE)
-            .agg(F.min("_t").alias("_lo"), F.max("_t").alias("_hi"))
+            .agg(F.min("_t").alias("_lo"), (F.max("_t") if last is None else last).alias("_hi"))
             .select(SITE, F.explode(F.sequence(
                 F.col("_lo") - F.expr(f"INTERVAL {step_seconds * lead_steps} SECONDS"),
                 F.col("_hi"), step)).alias("_t")))
@@ -110,13 +111,16 @@ def revenue_drop_alert(conv: DataFrame, as_of=DEFAULT_AS_OF, ratio: float = 0.8,
 
 
 def traffic_drop_alert(ce: DataFrame, baseline_days: int = 7, ratio: float = 0.5,
-                       z_threshold: float = 3.0) -> DataFrame:
+                       z_threshold: float = 3.0, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Site-hours whose event count falls below ``ratio`` of the site's mean for the
     same hour of the previous ``baseline_days`` days (empty hours count 0), and is
     improbably low for a Poisson count with that mean:
     ``(count - mean) / sqrt(mean) < -z``. Comparing like hours keeps the daily
-    traffic cycle from raising alerts every night."""
-    series = _zero_filled(_per_step_counts(ce, 3600), 3600, 0) \
+    traffic cycle from raising alerts every night. Every site is judged up to the
+    last full hour before ``as_of``, so one that went dark raises alerts too."""
+    end = floor_to(instant(as_of), 3600)
+    series = _zero_filled(_per_step_counts(ce.filter(F.col("timestamp") < end), 3600), 3600, 0,
+                          end - F.expr("INTERVAL 1 HOUR")) \
         .withColumn("_hour", F.pmod(F.unix_micros("_t"), F.lit(86_400 * MICROS))
                     / F.lit(3600 * MICROS))
     past = Window.partitionBy(SITE, "_hour").orderBy("_t").rowsBetween(-baseline_days, -1)
