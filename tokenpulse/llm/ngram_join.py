@@ -92,16 +92,20 @@ def _ids_and_sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.nd
         yield from zip(ids[first:], shingle_sets(texts, size))
 
 
-def _set_rows(size: int):
-    """(id, text) to (id, n_shingles, set_a, set_b): a 128-bit name of each shingle set."""
+def _set_rows(size: int, bands: Bands):
+    """(id, text) to a 128-bit name of each shingle set and its bitmaps for its own and the next band."""
     def run(batches):
+        kinds = [pa.int64()] * 4 + [pa.int32()] + [pa.list_(pa.int64())] * 2
         for batch in batches:
-            rows = [(i, len(s), int(np.sum(mix(s ^ np.uint64(11)), dtype=np.uint64).view(np.int64)),
-                     int(np.bitwise_xor.reduce(mix(s + np.uint64(7))).view(np.int64)) if len(s) else 0)
-                    for i, s in _ids_and_sets(batch, size)]
-            cols = list(zip(*rows)) or [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in cols],
-                                             ["id", "n_shingles", "set_a", "set_b"])
+            for first in range(0, batch.num_rows, 256):
+                rows = []
+                for i, s in _ids_and_sets(batch.slice(first, 256), size):
+                    band = bands.band(len(s))
+                    rows.append((i, len(s), int(np.sum(mix(s ^ np.uint64(11)), dtype=np.uint64).view(np.int64)),
+                                 int(np.bitwise_xor.reduce(mix(s + np.uint64(7))).view(np.int64)) if len(s) else 0,
+                                 band, bands.bitmap(s, band), bands.bitmap(s, band + 1)))
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                                                 ["id", "n", "set_a", "set_b", "band", "own", "next"])
     return run
 
 
@@ -130,21 +134,6 @@ def _key_batch(keys: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
                                       ["tile", "id"])
 
 
-def _signature_rows(size: int, bands: Bands):
-    """(id, text) to (id, n, band, own, next): the bitmaps for the set's own and the next band."""
-    def run(batches):
-        for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                rows = []
-                for i, s in _ids_and_sets(batch.slice(first, 256), size):
-                    band = bands.band(len(s))
-                    rows.append((i, len(s), band, bands.bitmap(s, band), bands.bitmap(s, band + 1)))
-                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                                 ["id", "n", "band", "own", "next"])
-    return run
-
-
 def _shingle_rows(size: int):
     """(id, text) to (id, shingles): the sorted set itself."""
     def run(batches):
@@ -196,11 +185,18 @@ def _block_pairs(bands: Bands):
 
 
 class _Join:
-    """One run of the join over ``texts`` (id, text)."""
+    """One run of the join over ``texts`` (id, text).
+
+    ``marks`` keeps the name and bitmaps of every set, a few bits per shingle,
+    so that texts are read again only for tile keys and exact intersections.
+    """
 
     def __init__(self, texts: DataFrame, size: int, percent: int):
         self.texts, self.size, self.bands = texts, size, Bands(percent)
         self.percent = percent
+        self.marks = texts.mapInArrow(
+            _set_rows(size, self.bands),
+            "id long, n long, set_a long, set_b long, band int, own array<long>, next array<long>").checkpoint()
 
     def pick(self, ids: DataFrame, how: str = "left_semi") -> DataFrame:
         """The texts with (or without) the given ids; the ids are broadcast only while they are few."""
@@ -208,10 +204,7 @@ class _Join:
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose shingle sets reach the threshold: bitmaps first, then exact intersections."""
-        pairs = pairs.checkpoint()
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        marks = self.pick(ends).mapInArrow(_signature_rows(self.size, self.bands),
-                                           "id long, n long, band int, own array<long>, next array<long>")
+        marks = self.marks.select("id", "n", "band", "own", "next")
         side = lambda df, s: df.select(*(F.col(c).alias(s if c == "id" else f"{s}_{c}") for c in df.columns))
         close = pairs.join(side(marks, "a"), "a").join(side(marks, "b"), "b") \
             .where("abs(a_band - b_band) <= 1") \
@@ -245,9 +238,7 @@ class _Join:
             .drop("other").checkpoint()
         # Similar sets agree in many segments; of tiles with the same members, one is enough.
         apart = apart.join(apart.groupBy("members_1", "members_2").agg(F.min("tile").alias("tile")).select("tile"), "tile", "left_semi")
-        marks = self.pick(apart.select("id").distinct()).mapInArrow(
-            _signature_rows(self.size, self.bands), "id long, n long, band int, own array<long>, next array<long>")
-        more = apart.join(marks, "id") \
+        more = apart.join(self.marks.select("id", "n", "band", "own", "next"), "id") \
             .withColumn("top", F.max("band").over(tile)) \
             .withColumn("bits", F.expr("if(band < top, next, own)")) \
             .withColumn("q", F.explode(F.sequence(F.lit(0), F.col("blocks")))) \
@@ -273,7 +264,7 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     join = _Join(texts, size, percent)
-    sets = texts.mapInArrow(_set_rows(size), "id long, n_shingles long, set_a long, set_b long").checkpoint()
+    sets = join.marks.select("id", F.col("n").alias("n_shingles"), "set_a", "set_b")
     named = ["set_a", "set_b", "n_shingles"]
     first = sets.where("n_shingles > 0").groupBy(*named).agg(F.min("id").alias("first"))
     sets = sets.join(first, named, "left").select("id", "n_shingles", F.coalesce("first", "id").alias("first")).checkpoint()
