@@ -44,8 +44,8 @@ def traffic_drop_alert(spark: SparkSession, base: str) -> DataFrame:
 
 def conversion_rate_shift_alert(spark: SparkSession, base: str) -> DataFrame:
     return alerts.conversion_rate_shift_alert(
-        stored_clickstream(spark, base, ["timestamp", "ico_website_id", "session_id"]),
-        stored_conversions(spark, base, CONV_ROLLUP))
+        stored_clickstream(spark, base, ["timestamp", "ico_website_id", "user_id"]),
+        stored_registrations(spark, base, REG_ROLLUP), stored_conversions(spark, base, CONV_ROLLUP))
 
 
 def geographic_shift_alert(spark: SparkSession, base: str) -> DataFrame:

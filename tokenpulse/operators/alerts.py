@@ -135,35 +135,41 @@ def traffic_drop_alert(ce: DataFrame, baseline_days: int = 7, ratio: float = 0.5
                     .alias("drop_fraction"), z.alias("z_score")))
 
 
-def conversion_rate_shift_alert(ce: DataFrame, conv: DataFrame, baseline_days: int = 7,
-                                z_threshold: float = 3.0, min_visitors: int = 30) -> DataFrame:
-    """Site-days whose conversion rate (converting users over visiting sessions)
-    deviates from the pooled rate of the previous ``baseline_days`` days by more
-    than ``z_threshold`` standard errors of a proportion."""
-    visits = (ce.filter(F.col("timestamp").isNotNull() & F.col("session_id").isNotNull())
-              .groupBy(F.coalesce(F.col(SITE), F.lit(0)).alias(SITE),
-                       utc_date(F.col("timestamp")).alias("day"))
-              .agg(F.count_distinct("session_id").alias("visitors")))
-    converts = (conv.filter(F.col("timestamp").isNotNull() & F.col("user_id").isNotNull())
-                .groupBy(F.coalesce(F.col(SITE), F.lit(0)).alias(SITE),
-                         utc_date(F.col("timestamp")).alias("day"))
-                .agg(F.count_distinct("user_id").alias("converters")))
-    daily = (visits.join(converts, [SITE, "day"], "left")
-             .withColumn("converters", F.coalesce("converters", F.lit(0))))
-    by_day = Window.partitionBy(SITE).orderBy(F.unix_date("day")) \
-        .rangeBetween(-baseline_days, -1)
-    scored = (daily.withColumn("_bv", F.sum("visitors").over(by_day))
-              .withColumn("_bc", F.sum("converters").over(by_day))
-              .withColumn("conversion_rate", F.try_divide(F.col("converters"), F.col("visitors")))
-              .withColumn("baseline_rate", F.try_divide(F.col("_bc"), F.col("_bv"))))
-    se = F.sqrt(F.try_divide(F.col("baseline_rate") * (F.lit(1.0) - F.col("baseline_rate")),
-                            F.col("visitors")))
-    scored = scored.withColumn("z_score", F.when(se > 0, (F.col("conversion_rate")
-                                                          - F.col("baseline_rate")) / se))
-    return (scored.filter((F.col("visitors") >= min_visitors) & (F.col("_bv") >= min_visitors)
-                          & (F.abs("z_score") > z_threshold))
-            .select(SITE, "day", "visitors", "converters", "conversion_rate", "baseline_rate",
-                    "z_score",
+def conversion_rate_shift_alert(ce: DataFrame, reg: DataFrame, conv: DataFrame,
+                                baseline_days: int = 7, z_threshold: float = 3.0) -> DataFrame:
+    """Site-days whose conversion rate deviates from the pooled rate of the site's
+    previous ``baseline_days`` days by more than ``z_threshold`` standard errors.
+
+    The rate is the share of the registered users seen on the site that day, by
+    an event or a conversion, who converted there, so it lies between 0 and 1.
+    The two rates are compared by their arcsines, whose spread depends only on
+    the number of users: small sites and rates of 0 or 1 need no limits of
+    their own."""
+    def seen(df: DataFrame, converted: int) -> DataFrame:
+        return (df.filter(F.col("timestamp").isNotNull() & F.col("user_id").isNotNull())
+                .select(F.coalesce(F.col(SITE), F.lit(0)).alias(SITE),
+                        utc_date(F.col("timestamp")).alias("day"), "user_id",
+                        F.lit(converted).alias("converted")))
+
+    users = (seen(ce, 0).unionByName(seen(conv, 1))
+             .groupBy(SITE, "day", "user_id").agg(F.max("converted").alias("converted"))
+             .join(reg.select("user_id"), "user_id", "left_semi"))
+    daily = users.groupBy(SITE, "day").agg(F.count(F.lit(1)).alias("active_users"),
+                                           F.sum("converted").alias("converters"))
+    past = Window.partitionBy(SITE).orderBy(F.unix_date("day")).rangeBetween(-baseline_days, -1)
+    scored = (daily.withColumn("_users", F.sum("active_users").over(past))
+              .withColumn("_converters", F.sum("converters").over(past))
+              .filter(F.col("_users") > 0))
+
+    def angle(hits: str, n: str):
+        return F.asin(F.sqrt((F.col(hits) + 0.375) / (F.col(n) + 0.75)))
+
+    spread = F.sqrt(F.lit(1.0) / (F.col("active_users") + 0.5) + F.lit(1.0) / (F.col("_users") + 0.5))
+    z = 2 * (angle("converters", "active_users") - angle("_converters", "_users")) / spread
+    return (scored.withColumn("z_score", z).filter(F.abs("z_score") > z_threshold)
+            .select(SITE, "day", "active_users", "converters",
+                    (F.col("converters") / F.col("active_users")).alias("conversion_rate"),
+                    (F.col("_converters") / F.col("_users")).alias("baseline_rate"), "z_score",
                     F.when(F.col("z_score") > 0, "up").otherwise("down").alias("direction")))
 
 
