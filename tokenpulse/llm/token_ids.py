@@ -45,32 +45,28 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True
         self.table: dict[str, bytes] = {}
         self.vocabulary = self.tokenizer.get_vocab_size()
-        # Byte-level vocabularies write a space as this letter.
-        self.spaced = np.array([(self.tokenizer.id_to_token(i) or "").startswith("\u0120") for i in range(self.vocabulary)])
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def _word_ids(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of each word after a space. All are encoded as one text, where just the first id of a word holds a space."""
-        data = self._ids(" " + " ".join(words))
-        ends = [*(np.flatnonzero(self.spaced[np.frombuffer(data, "<u4")]) * 4).tolist(), len(data)]
-        return {w: data[a:b] for w, a, b in zip(words, ends, ends[1:])}
+    def _word(self, word: str) -> bytes:
+        if not word or word[0].isspace() or word[-1].isspace():
+            return b""
+        ids = self._ids(" " + word)
+        if len(word) <= LONGEST_WORD:
+            if len(self.table) >= TABLE_WORDS:
+                self.table.clear()
+            self.table[word] = ids
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
         first, *words = text.split(" ")
         if words and (not first or first[-1].isspace()):
             return np.frombuffer(self._ids(text), "<u4")
-        parts = list(map(self.table.get, words))
-        if None in parts:
-            new = list({w for w, ids in zip(words, parts) if ids is None})
-            if any(not w or w[0].isspace() or w[-1].isspace() for w in new):
-                return np.frombuffer(self._ids(text), "<u4")
-            found = self._word_ids(new)
-            parts = [ids or found[w] for w, ids in zip(words, parts)]
-            if len(self.table) + len(found) > TABLE_WORDS:
-                self.table.clear()
-            self.table.update((w, ids) for w, ids in found.items() if len(w) <= LONGEST_WORD)
+        known = self.table.get
+        parts = [known(w) or self._word(w) for w in words]
+        if b"" in parts:
+            return np.frombuffer(self._ids(text), "<u4")
         return np.frombuffer(b"".join([self._ids(first), *parts]), "<u4")
 
 
