@@ -83,6 +83,20 @@ def test_site_style_tree_drops_what_repeats(spark):
     assert {r.page_id: r.text for r in got} == {i: f"Story {i}" for i in range(30)}
 
 
+def page_texts(spark, pages):
+    rows = [(i, f"http://s.example/{i}", html) for i, html in enumerate(pages)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(got)]
+
+
+def test_contents_outvote_tags_and_names(spark):
+    pages = [f"<nav>Menu {i}</nav><div class=widget>Intro {i}</div><div class=x>Same</div><article><p>Story {i}</p><div class=y>Same too</div></article>"
+             for i in range(30)]
+    assert page_texts(spark, pages) == [f"Intro {i}\n\nStory {i}" for i in range(30)]
+    # An article that was fetched often is no furniture.
+    assert page_texts(spark, ["<article>Story</article>"] * 30) == ["Story"] * 30
+
+
 def test_url_rules_equal_brute_force(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.net", "/en/ads", "block"), ("a.example.net", "/", "allow")]
     hosts = ["net", "example.net", "A.example.NET", "b.a.example.net", "xexample.net", "example-net", "example.org", ""]

@@ -5,8 +5,11 @@ the path of tags and classes that leads to it. A branch whose content differs
 from page to page carries the articles; one that repeats a few contents is
 furniture. This content importance is the entropy of the branch's contents over
 the host's pages, drawn towards that over all hosts while a host has few pages.
-The presentation counts as well: tags and names such as ``article`` or
-``sidebar`` say what a branch is. Branches of low importance are removed.
+The presentation counts as well, but less: tags and names such as ``article`` or
+``sidebar`` say what a branch is, unless its contents clearly repeat or vary.
+Branches of low importance are removed. Only elements that HTML itself sets apart
+from the text, such as ``nav`` and ``footer``, go whatever they hold: a footer may
+differ on every page.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from tokenpulse.session import checkpoint_root
 HIDDEN_TAGS = {"script", "style", "noscript", "template", "head"}
 # Elements that stand around the main text.
 FURNITURE_TAGS = set("nav header footer aside form iframe object svg canvas button select textarea dialog menu".split()) | HIDDEN_TAGS
+# Those of them that may also hold the text: a form around the page, an article's header.
+MIXED_TAGS = {"form", "header"}
 # Words in classes, ids and roles of such elements.
 FURNITURE_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header login "
                       "menu nav navbar navigation newsletter notice popup promo related share sharing sidebar signup social sponsor sponsored "
@@ -41,35 +46,42 @@ SELF_ENDING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 # Branches below this importance are removed.
 LEAST_IMPORTANCE = 0.5
 # Weight of what the presentation says, against a weight of 1 for the contents.
-PRESENTATION = 1.1
-# A host's own statistics weigh as much as those of all hosts at this number of pages.
+PRESENTATION = 0.8
+# A host's own statistics weigh as much as those of all hosts at this number of pages,
+# and those of all hosts as much as no evidence either way.
 TRUSTED_PAGES = 10
 BROADCAST_HOSTS = 50_000
 
 
 class _Page(HTMLParser):
-    """Text blocks of a page as ``(style, role, text)``.
+    """Text blocks of a page as ``(style, role, text)``, without those in furniture tags.
 
     ``role`` is what the presentation says: 1 inside an article, 0 inside
-    furniture and outside the article of a page that marks one, else None.
+    what is named like furniture and outside the article of a page that marks one, else None.
     """
 
     def __init__(self, html: str | None):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, int | None]] = [("", "", None)]
-        self.blocks: list[tuple[str, int | None, str]] = []
+        # Open elements: tag, style, role (-1 in furniture tags) and the number of furniture elements around.
+        self.open: list[tuple[str, str, int | None, int]] = [("", "", None, 0)]
+        found: list[tuple[str, int | None, int, str]] = []
+        self.found = found
         self.parts: list[str] = []
         self.feed(html or "")
         self.close()
         self._end_block()
-        if any(role == 1 for _, role, _ in self.blocks):
-            self.blocks = [(path, role or 0, text) for path, role, text in self.blocks]
-        self.blocks = [(f"{path}:{'' if role is None else role}", role, text) for path, role, text in self.blocks]
+        least = min((depth for _, role, depth, _ in found if role == 1), default=None)
+        self.blocks: list[tuple[str, int | None, str]] = []
+        for path, role, depth, text in found:
+            if role is None and least == 0 or role == 1 and depth > least:
+                role = 0
+            if role != -1:
+                self.blocks.append((f"{path}:{'' if role is None else role}", role, text))
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((*self.open[-1][1:], text))
+            self.found.append((*self.open[-1][1:], text))
         self.parts = []
 
     def handle_starttag(self, tag, attrs):
@@ -83,13 +95,16 @@ class _Page(HTMLParser):
         if tag in VOID_TAGS:
             return
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        _, path, role = self.open[-1]
-        if tag in FURNITURE_TAGS or FURNITURE_NAMES.intersection(re.split(r"[^a-z]+", names)):
-            role = 0
-        elif tag in ARTICLE_TAGS and role is None:
+        _, path, role, depth = self.open[-1]
+        named = bool(FURNITURE_NAMES.intersection(re.split(r"[^a-z]+", names)))
+        if role == -1 or tag in FURNITURE_TAGS - MIXED_TAGS:
+            role = -1
+        elif tag in ARTICLE_TAGS and role is None and not named:
             role = 1
+        elif tag in MIXED_TAGS or named:
+            role, depth = 0, depth + 1
         style = tag + "." + re.sub(r"[\d\s]+", " ", names).strip() if names else tag
-        self.open.append((tag, f"{path}/{style}", role))
+        self.open.append((tag, f"{path}/{style}", role, depth))
 
     def handle_endtag(self, tag):
         if tag not in BLOCK_TAGS or tag in VOID_TAGS:
@@ -101,23 +116,33 @@ class _Page(HTMLParser):
                 break
 
     def handle_data(self, data):
-        if not any(tag in HIDDEN_TAGS for tag, _, _ in self.open):
+        if not any(tag in HIDDEN_TAGS for tag, *_ in self.open):
             self.parts.append(data)
 
 
+def _digest(texts: list[str]) -> int:
+    return zlib.crc32("\n".join(texts).encode("utf-8", "replace"))
+
+
 def _branch_rows(batches):
-    """(host, html) to (host, style, role, content): one row per page and branch."""
+    """(host, html) to (host, style, role, content, story): one row per page and branch.
+
+    ``story`` tells pages apart by their articles, or where none is marked, by all but furniture.
+    """
     for batch in batches:
         rows = []
         for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             contents: dict[tuple[str, int | None], list[str]] = {}
-            for style, role, text in _Page(html).blocks:
+            blocks = _Page(html).blocks
+            for style, role, text in blocks:
                 contents.setdefault((style, role), []).append(text)
-            rows += [(host, style, role, zlib.crc32("\n".join(texts).encode("utf-8", "replace")))
+            story = _digest([text for _, role, text in blocks if role == 1] or [text for _, role, text in blocks if role is None]
+                            or [text for _, _, text in blocks])
+            rows += [(host, style, role, _digest(texts), story)
                      for (style, role), texts in contents.items()]
-        kinds = [pa.string(), pa.string(), pa.int32(), pa.int64()]
+        kinds = [pa.string(), pa.string(), pa.int32(), pa.int64(), pa.int64()]
         yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)],
-                                         ["host", "style", "role", "content"])
+                                         ["host", "style", "role", "content", "story"])
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:
@@ -125,10 +150,11 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
 
     ``pages`` has ``host`` and ``html``. Contents are counted per host, style
     and content first, so a host of any size is only a few rows when its
-    entropy is summed.
+    entropy is summed. Copies of a page count once, so that an article that was
+    fetched often does not look like furniture.
     """
-    counts = pages.select("host", "html").mapInArrow(_branch_rows, "host string, style string, role int, content long") \
-        .groupBy("host", "style", "role", "content").count()
+    counts = pages.select("host", "html").mapInArrow(_branch_rows, "host string, style string, role int, content long, story long") \
+        .distinct().groupBy("host", "style", "role", "content").count()
 
     def entropy(rows: DataFrame, *keys: str) -> DataFrame:
         # Entropy of the contents in units of its largest value: 1 if all pages differ, 0 if all agree.
@@ -138,8 +164,10 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
     counts = counts.checkpoint()
     own = entropy(counts, "host", "style", "role")
     everywhere = entropy(counts.groupBy("style", "content").agg(F.sum("count").alias("count")), "style")
-    judged = own.join(everywhere.select("style", F.col("entropy").alias("common")), "style") \
-        .withColumn("content", (F.col("n") * F.col("entropy") + TRUSTED_PAGES * F.col("common")) / (F.col("n") + TRUSTED_PAGES)) \
+    # One page alone is no evidence, so n pages count as n - 1.
+    common = ((F.col("n") - 1) * F.col("entropy") + TRUSTED_PAGES * 0.5) / (F.col("n") - 1 + TRUSTED_PAGES)
+    judged = own.join(everywhere.select("style", common.alias("common")), "style") \
+        .withColumn("content", ((F.col("n") - 1) * F.col("entropy") + TRUSTED_PAGES * F.col("common")) / (F.col("n") - 1 + TRUSTED_PAGES)) \
         .withColumn("importance", F.coalesce((F.col("content") + PRESENTATION * F.col("role")) / (1 + PRESENTATION), "content"))
     return judged.where(F.col("importance") < LEAST_IMPORTANCE).groupBy("host").agg(F.collect_set("style").alias("styles"))
 
@@ -154,9 +182,10 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """``(id_col, url_col, text, n_chars)`` for every page.
 
     White space inside a block becomes one space, and blocks are joined in page
-    order by an empty line. Every page loses the branches that its site's style
-    tree finds unimportant: scripts, menus, forms, comments and the like, all
-    that surrounds a marked article, and what repeats from page to page.
+    order by an empty line. Every page loses scripts, menus, footers and the
+    like, and the branches that its site's style tree finds unimportant: what
+    repeats from page to page, and what is named like furniture or surrounds a
+    marked article, unless it clearly varies.
 
     Null and empty pages give an empty text; broken HTML is read as far as it
     goes; pages with a null URL share the host "". Extra columns are ignored.
