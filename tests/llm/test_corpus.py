@@ -97,6 +97,13 @@ def test_contents_outvote_tags_and_names(spark):
     assert page_texts(spark, ["<article>Story</article>"] * 30) == ["Story"] * 30
 
 
+def test_articles_inside_wrappers_and_without_head_end(spark):
+    pages = ["<body class='no-sidebar'><article>One</article>", "<div class='elementor-widget'><main>Two</main></div>",
+             "<html><head><title>t</title><meta name=a><body><p>Three", "<head><title>t</title><p>Four", "<head><title>t</title><b>Five</b>",
+             "<article>Six<div class=comments><article>I agree</article></div></article><div class=related><article>More</article></div>"]
+    assert page_texts(spark, pages) == ["One", "Two", "Three", "Four", "Five", "Six"]
+
+
 def test_url_rules_equal_brute_force(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.net", "/en/ads", "block"), ("a.example.net", "/", "allow")]
     hosts = ["net", "example.net", "A.example.NET", "b.a.example.net", "xexample.net", "example-net", "example.org", ""]

@@ -27,7 +27,9 @@ from tokenpulse.llm.url_rules import url_host
 from tokenpulse.session import checkpoint_root
 
 # Elements whose content is never shown as text.
-HIDDEN_TAGS = {"script", "style", "noscript", "template", "head"}
+HIDDEN_TAGS = {"script", "style", "noscript", "template", "head", "title"}
+# Elements that may stand in a head; any other one ends it.
+HEAD_TAGS = {"base", "link", "meta", "script", "style", "noscript", "template", "head", "title"}
 # Elements that stand around the main text.
 FURNITURE_TAGS = set("nav header footer aside form iframe object svg canvas button select textarea dialog menu".split()) | HIDDEN_TAGS
 # Those of them that may also hold the text: a form around the page, an article's header.
@@ -57,7 +59,9 @@ class _Page(HTMLParser):
     """Text blocks of a page as ``(style, role, text)``, without those in furniture tags.
 
     ``role`` is what the presentation says: 1 inside an article, 0 inside
-    what is named like furniture and outside the article of a page that marks one, else None.
+    what is named like furniture and outside the article of a page that marks one, else None. An article counts even inside
+    an element that is named like furniture, as themes name their wrappers so,
+    unless the page has another article in fewer such elements.
     """
 
     def __init__(self, html: str | None):
@@ -84,7 +88,13 @@ class _Page(HTMLParser):
             self.found.append((*self.open[-1][1:], text))
         self.parts = []
 
+    def _end_head(self) -> None:
+        self._end_block()
+        del self.open[[tag for tag, *_ in self.open].index("head"):]
+
     def handle_starttag(self, tag, attrs):
+        if self.open[-1][0] == "head" and tag not in HEAD_TAGS or tag == "body" and any(t == "head" for t, *_ in self.open):
+            self._end_head()
         if tag == "br":
             self.parts.append(" ")
         if tag not in BLOCK_TAGS:
@@ -96,11 +106,12 @@ class _Page(HTMLParser):
             return
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
         _, path, role, depth = self.open[-1]
-        named = bool(FURNITURE_NAMES.intersection(re.split(r"[^a-z]+", names)))
+        # Names of the whole page tell its layout, such as "no-sidebar".
+        named = tag not in ("html", "body") and bool(FURNITURE_NAMES.intersection(re.split(r"[^a-z]+", names)))
         if role == -1 or tag in FURNITURE_TAGS - MIXED_TAGS:
             role = -1
-        elif tag in ARTICLE_TAGS and role is None and not named:
-            role = 1
+        elif tag in ARTICLE_TAGS and role != 1:
+            role, depth = 1, depth + named
         elif tag in MIXED_TAGS or named:
             role, depth = 0, depth + 1
         style = tag + "." + re.sub(r"[\d\s]+", " ", names).strip() if names else tag
@@ -116,6 +127,8 @@ class _Page(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if self.open[-1][0] == "head" and data.strip():
+            self._end_head()
         if not any(tag in HIDDEN_TAGS for tag, *_ in self.open):
             self.parts.append(data)
 
