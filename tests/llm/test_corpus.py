@@ -136,6 +136,14 @@ def test_leaks_with_new_values(spark):
     assert set(got) == {(0, 7), (1, 7)} and got[0, 7] == 0 and got[1, 7] == 2
 
 
+def test_leaks_in_any_case(spark):
+    item = "In the market Tom buys 12 apples and then Tom sells 5 kg of pears to his friend from the old town"
+    bench = spark.createDataFrame([(7, item), (8, "WHICH RIVER FLOWS THROUGH THE OLD TOWN OF THE NORTH")], "item_id long, text string")
+    texts = [item.upper(), item.lower(), item.title(), "so which river flows through the old town of the north"]
+    got = {(r.doc_id, r.item_id): r.changed_slots for r in decontaminate.find_leaks(frame(spark, texts), bench).collect()}
+    assert got == {(0, 7): 0, (1, 7): 0, (2, 7): 0, (3, 8): 0}
+
+
 def test_pieces_equal_the_library(spark):
     from sentencepiece import SentencePieceProcessor
 

@@ -2,14 +2,16 @@
 
 Texts and benchmark items are brought into one template form: numbers, names
 and units become typed placeholders. Hashed windows of template words are then
-joined. A match counts only if its placeholders are filled consistently, so
-that a question with new values is caught and a chance match is not. Everything
-here is DataFrame code without Python functions.
+joined, and so are windows of the plain lower-cased words, since names cannot
+be told from other words in a copy in capitals. A match counts only if its
+placeholders are filled consistently, so that a question with new values is
+caught and a chance match is not. Everything here is DataFrame code without
+Python functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenpulse.llm.joins import broadcast_if_few
@@ -42,6 +44,11 @@ def _template(words: str) -> str:
     return f"regexp_replace({counted}, '(?<={NUMBER} )({'|'.join(UNITS)})(?![^ ])', '{UNIT}')"
 
 
+def _plain(words: str) -> str:
+    """SQL for such words without the marks of names."""
+    return f"replace({words}, '{NAME}', '')"
+
+
 def _windows(template: str, size: int) -> str:
     """SQL for the hashes of all windows of ``size`` words of a template.
 
@@ -59,8 +66,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     An item leaks into a text that has at least ``percent`` percent of the
     item's distinct template windows of ``size`` words, provided that the item's
-    numbers, names and units are each replaced by one value throughout. Returns
-    ``(id_col, item_col, matched_windows, item_windows, changed_slots)``;
+    numbers, names and units are each replaced by one value throughout. Returns ``(id_col, item_col, matched_windows, item_windows, changed_slots)``;
     ``changed_slots`` counts the values that differ from the item's.
 
     Null and empty texts, and items of fewer than ``size`` words, match nothing.
@@ -69,28 +75,46 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("body"))
-    items = benchmark.select(F.col(item_col).alias("item"), F.expr(f"split({_words(f'`{item_text_col}`')}, ' ')").alias("item_words")) \
+    # An item in capitals shows no names: all its words count as they are.
+    items = benchmark.select(F.col(item_col).alias("item"), F.expr(_words(f"`{item_text_col}`")).alias("w"), F.col(item_text_col).alias("raw")) \
+        .select("item", F.expr(f"split(if(raw = upper(raw), {_plain('w')}, w), ' ')").alias("item_words")) \
         .withColumn("template", F.split(F.expr(_template("array_join(item_words, ' ')")), " "))
-    item_windows = items.select("item", F.posexplode(F.expr(_windows(_template("array_join(item_words, ' ')"), size))).alias("item_at", "window")) \
-        .groupBy("item", "window").agg(F.min("item_at").alias("item_at"))
-    totals = item_windows.groupBy("item").agg(F.count("*").alias("item_windows"))
-
-    windows = texts.select("doc", F.posexplode_outer(F.expr(_windows(_template(_words("body")), size))).alias("at", "window"))
-    # Equal windows of one text and item count once; the most frequent shift aligns the two.
-    hits = windows.join(broadcast_if_few(item_windows, BROADCAST_ROWS), "window") \
-        .groupBy("doc", "item", "item_at").agg(F.min("at").alias("at")) \
-        .groupBy("doc", "item", (F.col("at") - F.col("item_at")).alias("shift")).count() \
-        .groupBy("doc", "item").agg(F.sum("count").alias("matched_windows"), F.max_by("shift", F.struct("count", "shift")).alias("shift")) \
+    both = F.arrays_zip(F.expr(_windows(_template("array_join(item_words, ' ')"), size)).alias("t"),
+                        F.expr(_windows(_plain("array_join(item_words, ' ')"), size)).alias("p"))
+    # Equal template windows of an item count once, at their first place.
+    places = items.select("item", F.posexplode(both).alias("item_at", "w")) \
+        .groupBy("item", F.col("w.t").alias("t")).agg(F.min(F.struct("item_at", F.col("w.p").alias("p"))).alias("first"))
+    totals = places.groupBy("item").agg(F.count("*").alias("item_windows"))
+    item_windows = broadcast_if_few(places.select("item", "first.item_at", F.explode(F.array_distinct(F.array("t", "first.p"))).alias("window")),
+                                    BROADCAST_ROWS)
+
+    # The inner name keeps a text's words, so that they are computed only once.
+    windows = texts.select("doc", F.explode(F.expr(
+        f"flatten(transform(array({_words('body')}), b -> array_union({_windows(_template('b'), size)}, {_windows(_plain('b'), size)})))")).alias("window"))
+    hits = windows.join(item_windows, "window").select("doc", "item", "item_at").distinct() \
+        .groupBy("doc", "item").agg(F.count("*").alias("matched_windows")) \
         .join(totals, "item").where(f"100 * matched_windows >= {percent} * item_windows").checkpoint()
 
+    # Align each text with its items: a shift is a place where the item may stand.
+    leaking = texts.join(broadcast_if_few(hits.select("doc").distinct(), BROADCAST_ROWS), "doc", "left_semi") \
+        .select("doc", F.expr(_words("body")).alias("words")).checkpoint()
+    at = [leaking.select("doc", F.posexplode(F.expr(_windows(form("words"), size))).alias("at", "window")) for form in (_template, _plain)]
+    pair = Window.partitionBy("doc", "item")
+    shifts = at[0].union(at[1]).join(item_windows, "window").join(hits, ["doc", "item"]) \
+        .select("doc", "item", "item_windows", "item_at", (F.col("at") - F.col("item_at")).cast("long").alias("shift")).distinct() \
+        .groupBy("doc", "item", "item_windows", "shift").agg(F.count("*").alias("n")) \
+        .withColumn("best", F.max(F.struct("n", "shift")).over(pair)).where("shift = best.shift") \
+        .groupBy("doc", "item").agg(F.collect_list(F.col("shift").cast("int")).alias("shifts"))
+
     # Fill the placeholders: the words of text and item that stand in the same place.
-    found = texts.join(broadcast_if_few(hits.join(items, "item"), BROADCAST_ROWS), "doc") \
-        .withColumn("words", F.expr(f"split({_words('body')}, ' ')")).drop("body").checkpoint() \
+    found = leaking.join(broadcast_if_few(hits.join(shifts, ["doc", "item"]).join(items, "item").checkpoint(), BROADCAST_ROWS), "doc") \
+        .withColumn("words", F.split("words", " ")) \
         .withColumn("slots", F.expr(
-            "array_distinct(filter(transform(template, (t, i) -> struct(t AS kind, item_words[i] AS old, "
-            "if(i + shift < 0, NULL, get(words, i + shift)) AS new)), "
+            "transform(shifts, shift -> array_distinct(filter(transform(template, (t, i) -> struct(t AS kind, item_words[i] AS old, "
+            f"if(i + shift < 0, NULL, if(t = '{UNIT}', replace(get(words, i + shift), '{NAME}', ''), get(words, i + shift))) AS new)), "
             f"s -> s.kind IN ('{NAME}', '{NUMBER}', '{UNIT}') AND s.new IS NOT NULL "
-            f"AND (s.kind <> '{NAME}' OR startswith(s.new, '{NAME}')) AND (s.kind <> '{NUMBER}' OR s.new RLIKE '^[0-9]')))")) \
-        .where("size(slots) = size(array_distinct(transform(slots, s -> struct(s.kind, s.old))))")
+            f"AND (s.kind <> '{NAME}' OR startswith(s.new, '{NAME}')) AND (s.kind <> '{NUMBER}' OR s.new RLIKE '^[0-9]'))))")) \
+        .withColumn("slots", F.expr("filter(slots, v -> size(v) = size(array_distinct(transform(v, s -> struct(s.kind, s.old)))))")) \
+        .where("size(slots) > 0")
     return found.select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "matched_windows", "item_windows",
-                        F.size(F.filter("slots", lambda s: s["old"] != s["new"])).alias("changed_slots"))
+                        F.expr("array_min(transform(slots, v -> size(filter(v, s -> s.old <> s.new))))").alias("changed_slots"))
