@@ -144,6 +144,15 @@ def test_leaks_in_any_case(spark):
     assert got == {(0, 7): 0, (1, 7): 0, (2, 7): 0, (3, 8): 0}
 
 
+def test_leak_after_an_inconsistent_variant(spark):
+    item = "a farmer has 5 baskets and puts 5 apples into every one of them before he walks home"
+    variant = item.replace("5", "3", 1).replace("5", "4")
+    longer = item.replace("into every", "very carefully into every")
+    texts = [f"{variant}. {item}", f"{variant}. {variant}", f"{variant}. and now {longer}", longer]
+    got = decontaminate.find_leaks(frame(spark, texts), spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert {r.doc_id: r.changed_slots for r in got} == {0: 0, 2: 0, 3: 0}
+
+
 def test_pieces_equal_the_library(spark):
     from sentencepiece import SentencePieceProcessor
 

@@ -26,6 +26,8 @@ NAME, NUMBER, UNIT = "\ue001", "\ue002", "\ue003"
 
 # Up to this many benchmark windows or hits are broadcast; more are joined by shuffle.
 BROADCAST_ROWS = 200_000
+# Parts of one copy are shifted against each other by at most this many inserted or missing words.
+INSERTED = 10
 
 
 def _words(text: str) -> str:
@@ -66,8 +68,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     An item leaks into a text that has at least ``percent`` percent of the
     item's distinct template windows of ``size`` words, provided that the item's
-    numbers, names and units are each replaced by one value throughout. Returns ``(id_col, item_col, matched_windows, item_windows, changed_slots)``;
-    ``changed_slots`` counts the values that differ from the item's.
+    numbers, names and units are each replaced by one value throughout. Where a
+    text holds several variants of an item, one consistent variant is enough.
+    Returns ``(id_col, item_col, matched_windows, item_windows, changed_slots)``;
+    ``changed_slots`` counts the values that differ from the item's, in the
+    variant with the fewest.
 
     Null and empty texts, and items of fewer than ``size`` words, match nothing.
     Repeated items each give their rows; repeated passages in a text count
@@ -100,10 +105,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         .select("doc", F.expr(_words("body")).alias("words")).checkpoint()
     at = [leaking.select("doc", F.posexplode(F.expr(_windows(form("words"), size))).alias("at", "window")) for form in (_template, _plain)]
     pair = Window.partitionBy("doc", "item")
+    near = pair.orderBy("shift").rangeBetween(-INSERTED, INSERTED)
     shifts = at[0].union(at[1]).join(item_windows, "window").join(hits, ["doc", "item"]) \
         .select("doc", "item", "item_windows", "item_at", (F.col("at") - F.col("item_at")).cast("long").alias("shift")).distinct() \
         .groupBy("doc", "item", "item_windows", "shift").agg(F.count("*").alias("n")) \
-        .withColumn("best", F.max(F.struct("n", "shift")).over(pair)).where("shift = best.shift") \
+        .withColumns({"around": F.sum("n").over(near), "most": F.max("n").over(near), "best": F.max(F.struct("n", "shift")).over(pair)}) \
+        .where(f"100 * if(n = most, around, n) >= {percent} * item_windows OR shift = best.shift") \
         .groupBy("doc", "item").agg(F.collect_list(F.col("shift").cast("int")).alias("shifts"))
 
     # Fill the placeholders: the words of text and item that stand in the same place.
