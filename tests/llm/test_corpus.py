@@ -198,3 +198,20 @@ def test_licenses(spark):
     texts = ["text without stop\nReleased under the MIT License.", "Licensed under the Apache License,\nVersion 2.0. More.", "a licence to dream", None, ""]
     got = licenses.find_licenses(frame(spark, texts)).orderBy("doc_id").collect()
     assert [r.licenses for r in got] == [["MIT"], ["Apache-2.0"], [], [], []]
+
+
+@pytest.mark.parametrize("version,sign", [("3", ";"), ("3", ":")])
+def test_gpl_file_header(spark, version, sign):
+    header = f"""This program is free software{sign} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version {version} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+    texts = [header, "Notice.\n\n" + header]
+    got = licenses.find_licenses(frame(spark, texts)).collect()
+    assert [r.licenses for r in got] == [[f"GPL-{version}.0"]] * 2
+    assert all(r.sentence_ids == ["gpl-free", "gpl-terms", "gpl-hope", "gpl-warranty"] for r in got)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Known licence sentences: lower case, letters and digits only. "#" stands for any run of digits.
+# Texts are also split after ":" and ";", so a sentence with such a sign is listed in its parts.
 SENTENCES = {
     "apache-notice": "licensed under the apache license version #",
     "apache-you-may-not": "you may not use this file except in compliance with the license",
@@ -22,8 +23,10 @@ SENTENCES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
     "mit-notice-kept": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "gpl-notice": "this work is licensed under the gnu general public license version #",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version # of the license or at your option any later version",
-    "gpl-warranty": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
+    "gpl-free": "this program is free software",
+    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version # of the license or at your option any later version",
+    "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty",
+    "gpl-warranty": "without even the implied warranty of merchantability or fitness for a particular purpose",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "cc-by-nc": "licensed under cc by nc #",
@@ -44,7 +47,7 @@ RULES = [
     ("MIT", ["mit-licensed"]),
     ("MIT", ["mit-grant", "mit-notice-kept"]),
     ("GPL-3.0", ["gpl-notice"]),
-    ("GPL-3.0", ["gpl-free", "gpl-warranty"]),
+    ("GPL-3.0", ["gpl-terms"]),
     ("BSD", ["bsd-grant", "bsd-source"]),
     ("CC-BY-NC-4.0", ["cc-by-nc"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-work"]),
