@@ -200,7 +200,7 @@ def test_licenses(spark):
     assert [r.licenses for r in got] == [["MIT"], ["Apache-2.0"], [], [], []]
 
 
-@pytest.mark.parametrize("version,sign", [("3", ";"), ("3", ":")])
+@pytest.mark.parametrize("version,sign", [("2", ";"), ("3", ":")])
 def test_gpl_file_header(spark, version, sign):
     header = f"""This program is free software{sign} you can redistribute it and/or modify
 it under the terms of the GNU General Public License as published by
@@ -211,7 +211,17 @@ This program is distributed in the hope that it will be useful,
 but WITHOUT ANY WARRANTY; without even the implied warranty of
 MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
 GNU General Public License for more details."""
-    texts = [header, "Notice.\n\n" + header]
+    texts = [header, "\n".join("# " + line for line in header.split("\n"))]
     got = licenses.find_licenses(frame(spark, texts)).collect()
     assert [r.licenses for r in got] == [[f"GPL-{version}.0"]] * 2
-    assert all(r.sentence_ids == ["gpl-free", "gpl-terms", "gpl-hope", "gpl-warranty"] for r in got)
+    assert all(r.sentence_ids == ["gpl-free", f"gpl-{version}-terms", "gpl-hope", "gpl-warranty"] for r in got)
+
+
+def test_license_versions(spark):
+    texts = {"This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+             "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+             "Licensed under the Apache License, Version 1.1.": "Apache-1.1", "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+             "Licensed under CC BY 3.0.": "CC-BY-3.0", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+             "This work is licensed under a Creative Commons Attribution-ShareAlike 2.5 Generic License.": "CC-BY-SA-2.5"}
+    got = licenses.find_licenses(frame(spark, list(texts))).orderBy("doc_id").collect()
+    assert [r.licenses for r in got] == [[name] for name in texts.values()]

@@ -11,50 +11,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Known licence sentences: lower case, letters and digits only. "#" stands for any run of digits.
+# Versions of the licences that have several, as they stand in normalised sentences.
+APACHE, GPL, CC = ("1", "1.1", "2"), ("1", "2", "3"), ("1", "2", "2.1", "2.5", "3", "4")
+# Kinds of Creative Commons licences: short name, and words of the long name.
+CC_KINDS = {"by": "attribution", "by-nc": "attribution noncommercial", "by-sa": "attribution sharealike"}
+CC_AREAS = ("international", "unported", "generic")
+
+# Known licence sentences: lower case, letters and version numbers only, without ".0" at a number's end.
 # Texts are also split after ":" and ";", so a sentence with such a sign is listed in its parts.
 SENTENCES = {
-    "apache-notice": "licensed under the apache license version #",
+    **{f"apache-{v}-notice": f"licensed under the apache license version {v}" for v in APACHE},
     "apache-you-may-not": "you may not use this file except in compliance with the license",
-    "apache-copy": "you may obtain a copy of the license at http www apache org licenses license #",
-    "apache-as-is": "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied",
+    "apache-2-copy": "you may obtain a copy of the license at http www apache org licenses license 2",
+    "apache-2-as-is": "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied",
     "mit-notice": "released under the mit license",
     "mit-licensed": "licensed under the mit license",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
     "mit-notice-kept": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
-    "gpl-notice": "this work is licensed under the gnu general public license version #",
+    **{f"gpl-{v}-notice": f"this work is licensed under the gnu general public license version {v}" for v in GPL},
     "gpl-free": "this program is free software",
-    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version # of the license or at your option any later version",
+    **{f"gpl-{v}-terms": f"you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version {v} of the license or at your option any later version" for v in GPL},
     "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty",
     "gpl-warranty": "without even the implied warranty of merchantability or fitness for a particular purpose",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
-    "cc-by-nc": "licensed under cc by nc #",
-    "cc-by-sa": "licensed under cc by sa #",
-    "cc-by": "licensed under cc by #",
-    "cc-by-work": "this work is licensed under a creative commons attribution # international license",
-    "cc-by-nc-work": "this work is licensed under a creative commons attribution noncommercial # international license",
-    "cc-by-sa-work": "this work is licensed under a creative commons attribution sharealike # international license",
+    **{f"cc-{kind}-{v}": f"licensed under cc {kind.replace('-', ' ')} {v}" for kind in CC_KINDS for v in CC},
+    **{f"cc-{kind}-{v}-{area}": f"this work is licensed under a creative commons {name} {v} {area} license"
+       for kind, name in CC_KINDS.items() for v in CC for area in CC_AREAS},
     "all-rights": "all rights reserved",
 }
 
+
+def _name(licence: str, version: str) -> str:
+    """A licence's identifier, whose version always has two numbers."""
+    return f"{licence}-{version if '.' in version else version + '.0'}"
+
+
 # Licence rules: sentences that follow one another among a text's known sentences.
 RULES = [
-    ("Apache-2.0", ["apache-notice"]),
-    ("Apache-2.0", ["apache-you-may-not", "apache-copy"]),
-    ("Apache-2.0", ["apache-you-may-not", "apache-as-is"]),
+    *((_name("Apache", v), [f"apache-{v}-notice"]) for v in APACHE),
+    ("Apache-2.0", ["apache-you-may-not", "apache-2-copy"]),
+    ("Apache-2.0", ["apache-you-may-not", "apache-2-as-is"]),
     ("MIT", ["mit-notice"]),
     ("MIT", ["mit-licensed"]),
     ("MIT", ["mit-grant", "mit-notice-kept"]),
-    ("GPL-3.0", ["gpl-notice"]),
-    ("GPL-3.0", ["gpl-terms"]),
+    *((_name("GPL", v), [f"gpl-{v}-notice"]) for v in GPL),
+    *((_name("GPL", v), [f"gpl-{v}-terms"]) for v in GPL),
     ("BSD", ["bsd-grant", "bsd-source"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-work"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-work"]),
-    ("CC-BY-4.0", ["cc-by"]),
-    ("CC-BY-4.0", ["cc-by-work"]),
+    *((_name(f"CC-{kind.upper()}", v), [f"cc-{kind}-{v}{area}"])
+      for kind in CC_KINDS for v in CC for area in ("", *(f"-{a}" for a in CC_AREAS))),
     ("All-rights-reserved", ["all-rights"]),
 ]
 
@@ -64,7 +69,8 @@ HINTS = "licen[sc]e|redistribution|permission|all rights"
 
 def _normalised(text: str) -> str:
     """SQL for a sentence in the form of SENTENCES."""
-    return rf"trim(regexp_replace(regexp_replace(lower({text}), '[0-9]+([.][0-9]+)*', '#'), '[^\\p{{L}}#]+', ' '))"
+    short = rf"regexp_replace(lower({text}), '(?<=[0-9])([.]0+)+(?![.]?[0-9])', '')"
+    return rf"trim(regexp_replace({short}, '([^\\p{{L}}0-9.]|[.](?![0-9])|(?<![0-9])[.])+', ' '))"
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
