@@ -225,3 +225,12 @@ def test_license_versions(spark):
              "This work is licensed under a Creative Commons Attribution-ShareAlike 2.5 Generic License.": "CC-BY-SA-2.5"}
     got = licenses.find_licenses(frame(spark, list(texts))).orderBy("doc_id").collect()
     assert [r.licenses for r in got] == [[name] for name in texts.values()]
+
+
+def test_one_row_stays_of_repeated_documents(spark):
+    import corpus_pipeline
+
+    texts = [" ".join(WORDS), " ".join(WORDS[::-1])]
+    docs = frame(spark, texts)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs.union(docs).union(docs), "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == list(enumerate(texts))
