@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenpulse.llm import decontaminate, language_id, licenses, main_text, ngram_join, piece_tokens, quality, sampling, token_ids, toxicity, url_rules
+from tokenpulse.llm import decontaminate, language_id, licenses, main_text, ngram_join, phrases, piece_tokens, quality, sampling, token_ids, toxicity, url_rules, vector_codes
 from tokenpulse.session import work_dir
 from tokenpulse.sources.tables import read_table
 
@@ -82,3 +82,13 @@ def document_token_ids(spark: SparkSession, base: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_ids.write_token_ids(read_table(spark, base, "documents"), tokenizer, folder)
     return token_ids.read_token_index(spark, folder)
+
+
+def language_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The phrases of two to four words that hold together best in each language."""
+    return phrases.mine_phrases(read_table(spark, base, "documents"))
+
+
+def embedding_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Four-byte codes of the embeddings, with their errors."""
+    return vector_codes.compress_vectors(read_table(spark, base, "embeddings"))
