@@ -36,8 +36,6 @@ from tokenpulse.session import checkpoint_root
 BLOCK = 1024
 # Up to this many ids are broadcast to pick texts; more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
-# Segments beyond the number that differences can spoil, as reserve for empty ones.
-RESERVE = 2
 
 
 class Bands:
@@ -58,9 +56,18 @@ class Bands:
         """Most shingles in which similar sets of sizes ``a`` and ``b`` can differ."""
         return (100 - self.percent) * (a + b) // (100 + self.percent)
 
-    def segments(self, band: int) -> int:
+    def reserve(self, band: int) -> int:
+        """Segments beyond those that differences can spoil; so many may be empty without giving keys.
+
+        It grows with the number of segments, as the number of empty ones does.
+        Otherwise large sets would give keys for empty segments, which all sets
+        of a band share.
+        """
         d = self.differences(self.tops[band], self.tops[band])
-        return d + 1 + RESERVE if d else 1
+        return 2 + d // 10 if d else 0
+
+    def segments(self, band: int) -> int:
+        return self.differences(self.tops[band], self.tops[band]) + 1 + self.reserve(band)
 
     def tile_keys(self, shingles: np.ndarray, band: int) -> np.ndarray:
         """One key per segment of the set; sets with equal keys agree in a segment.
@@ -76,7 +83,7 @@ class Bands:
         tags = np.arange(count, dtype=np.uint64) + np.uint64(band << 40)
         keys = mix(sums[at[1:]] - sums[at[:-1]] + mix(tags))
         full = at[1:] > at[:-1]
-        return keys if count - full.sum() > RESERVE else keys[full]
+        return keys if count - full.sum() > self.reserve(band) else keys[full]
 
     def bitmap(self, shingles: np.ndarray, band: int) -> np.ndarray:
         """Parity bitmap of about one bit per shingle, and more for small sets; a differing bit proves a differing shingle."""
@@ -238,9 +245,10 @@ class _Join:
             .drop("other").checkpoint()
         # Similar sets agree in many segments; of tiles with the same members, one is enough.
         apart = apart.join(apart.groupBy("members_1", "members_2").agg(F.min("tile").alias("tile")).select("tile"), "tile", "left_semi")
+        # Each row takes along only the bitmap that its tile's largest band compares.
+        apart = apart.join(self.marks.select("id", "band"), "id").withColumn("top", F.max("band").over(tile)).drop("band")
         more = apart.join(self.marks.select("id", "n", "band", "own", "next"), "id") \
-            .withColumn("top", F.max("band").over(tile)) \
-            .withColumn("bits", F.expr("if(band < top, next, own)")) \
+            .withColumn("bits", F.expr("if(band < top, next, own)")).drop("own", "next") \
             .withColumn("q", F.explode(F.sequence(F.lit(0), F.col("blocks")))) \
             .select("tile", F.least("block", "q").alias("i"), F.greatest("block", "q").alias("j"),
                     "id", "group", "n", "block", "band", "bits") \
