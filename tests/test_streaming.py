@@ -125,9 +125,12 @@ def test_segment_upsert_stream_equals_batch(spark):
     assert rows(got, drop=["created_at"]) == rows(want, drop=["created_at"])
 
 
-@pytest.mark.parametrize("kind", ["clickstream", "registrations", "conversions"])
-def test_ingest_stream_gives_the_same_tables_for_any_order_of_batches(spark, kind):
-    """The latest messages come first, after a batch of other topics only; then a restart."""
+@pytest.mark.parametrize("kind,compact_every", [("clickstream", 2), ("registrations", 1), ("registrations", 3),
+                                                ("conversions", 100), ("conversions", 1)])
+def test_ingest_stream_gives_the_same_tables_for_any_order_of_batches(spark, kind, compact_every):
+    """The latest messages come first, after a batch of other topics only; then a restart.
+
+    Compaction after every batch, some or none changes nothing."""
     messages = pq.read_table(os.path.join(sf_dir("sf0.01"), "topic_messages.parquet"))
     messages = messages.sort_by([("kafka_timestamp", "descending")])
     own = pc.equal(messages["topic"], S.KINDS[kind][2])
@@ -142,7 +145,7 @@ def test_ingest_stream_gives_the_same_tables_for_any_order_of_batches(spark, kin
         for i in numbers:
             pq.write_table(batches[i], f"{base}/topic_messages.parquet/part-{i}.parquet")
         source = stream_table(spark, base, "topic_messages", max_files_per_trigger=1)
-        run_to_end(ingest.start_ingest(source, kind, f"{root}/wh", f"{root}/cp", TO_END))
+        run_to_end(ingest.start_ingest(source, kind, f"{root}/wh", f"{root}/cp", TO_END, compact_every))
 
     land_and_run([0])
     assert ingest.stored_events(spark, f"{root}/wh", kind).count() == 0
@@ -154,6 +157,23 @@ def test_ingest_stream_gives_the_same_tables_for_any_order_of_batches(spark, kin
     assert rows(ingest.quarantined_messages(spark, f"{root}/wh", kind)) == rows(left_out)
 
 
+def test_compacted_table_is_not_regrouped(spark):
+    """Reading old rows costs no grouping: they only pass a join with the few new arrivals."""
+    root = tempfile.mkdtemp(prefix="tokenpulse-compact-")
+    messages = tables.topic_messages(spark, sf_dir("sf0.001"))
+    ingest.process_batch(messages, 0, "clickstream", root)
+    ingest.compact(spark, root, "clickstream", 0)
+    ingest.compact(spark, root, "clickstream", 0)
+    before = rows(ingest.stored_events(spark, root, "clickstream"))
+    ingest.process_batch(messages, 1, "clickstream", root)
+    stored = ingest.stored_events(spark, root, "clickstream")
+    assert rows(stored) == before
+    recent = stored.filter(F.col("timestamp") >= F.lit("2026-03-30").cast("timestamp"))
+    scans = recent._jdf.queryExecution().executedPlan().toString().split("FileScan")[1:]
+    table = [scan for scan in scans if "/stored/" in scan and "GreaterThanOrEqual(timestamp" in scan]
+    assert table and not [scan for scan in scans if "/arrivals/" in scan and "batch_id" not in scan]
+
+
 def test_spike_stream_equals_batch_when_arrival_follows_time(spark):
     """Events arrive in (timestamp, event_id) order, one file per micro-batch."""
     ce = stored_clickstream(spark, sf_dir("sf0.01")).filter(F.col("timestamp").isNotNull())
