@@ -5,8 +5,11 @@ with the report's default parameters.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tokenpulse.functions.time import DEFAULT_AS_OF, to_instant, utc_midnight
 from tokenpulse.jobs import outputs
 from tokenpulse.jobs.inputs import sites, stored_clickstream, stored_conversions, stored_registrations
 from tokenpulse.plans import business, funnels, health, realtime
@@ -22,16 +25,21 @@ CONV_VALUE = ["user_id", "conversion_type", "amount_usd"]
 CONV_TIME = ["user_id", "conversion_type", "amount_usd", "timestamp", "created_at"]
 
 
+def _last(**span) -> dt.datetime:
+    """The start of a span that ends at the report time."""
+    return to_instant(DEFAULT_AS_OF) - dt.timedelta(**span)
+
+
 def current_active_sessions(spark: SparkSession, base: str) -> DataFrame:
-    return funnels.current_active_sessions(stored_clickstream(spark, base, CE_TRAFFIC))
+    return funnels.current_active_sessions(stored_clickstream(spark, base, CE_TRAFFIC, _last(minutes=30)))
 
 
 def top_pages_today(spark: SparkSession, base: str) -> DataFrame:
-    return funnels.top_pages_today(stored_clickstream(spark, base, CE_TRAFFIC))
+    return funnels.top_pages_today(stored_clickstream(spark, base, CE_TRAFFIC, utc_midnight(DEFAULT_AS_OF)))
 
 
 def conversion_funnel(spark: SparkSession, base: str) -> DataFrame:
-    return funnels.conversion_funnel(sites(spark, base), stored_clickstream(spark, base, CE_TRAFFIC),
+    return funnels.conversion_funnel(sites(spark, base), stored_clickstream(spark, base, CE_TRAFFIC, utc_midnight(DEFAULT_AS_OF, days_back=7)),
                                      stored_registrations(spark, base, REG_SITE),
                                      stored_conversions(spark, base, CONV_VALUE))
 
@@ -41,48 +49,48 @@ def funnel_top_sites(spark: SparkSession, base: str) -> DataFrame:
 
 
 def traffic_funnel(spark: SparkSession, base: str) -> DataFrame:
-    rows = funnels.traffic_funnel(stored_clickstream(spark, base, CE_TRAFFIC),
+    rows = funnels.traffic_funnel(stored_clickstream(spark, base, CE_TRAFFIC, utc_midnight(DEFAULT_AS_OF, days_back=7)),
                                   stored_registrations(spark, base, REG_SITE),
                                   stored_conversions(spark, base, CONV_VALUE))
     return outputs.snapshot(rows, "traffic_funnel")
 
 
 def session_funnel(spark: SparkSession, base: str) -> DataFrame:
-    return funnels.session_funnel(stored_clickstream(spark, base, CE_TRAFFIC),
+    return funnels.session_funnel(stored_clickstream(spark, base, CE_TRAFFIC, _last(days=7)),
                                   stored_registrations(spark, base, REG_SITE),
                                   stored_conversions(spark, base, CONV_VALUE))
 
 
 def top_projects(spark: SparkSession, base: str) -> DataFrame:
-    return funnels.top_projects(sites(spark, base), stored_clickstream(spark, base, CE_TRAFFIC),
+    return funnels.top_projects(sites(spark, base), stored_clickstream(spark, base, CE_TRAFFIC, _last(days=7)),
                                 stored_registrations(spark, base, REG_SITE),
                                 stored_conversions(spark, base, CONV_VALUE))
 
 
 def session_activity(spark: SparkSession, base: str) -> DataFrame:
-    rows = funnels.session_activity(stored_clickstream(spark, base, CE_TRAFFIC))
+    rows = funnels.session_activity(stored_clickstream(spark, base, CE_TRAFFIC, _last(minutes=30)))
     return outputs.snapshot(rows, "session_activity")
 
 
 def active_users(spark: SparkSession, base: str) -> DataFrame:
-    return funnels.active_users(stored_clickstream(spark, base, CE_TRAFFIC))
+    return funnels.active_users(stored_clickstream(spark, base, CE_TRAFFIC, _last(minutes=30)))
 
 
 def active_users_panel(spark: SparkSession, base: str) -> DataFrame:
-    return realtime.active_users_panel(stored_clickstream(spark, base, CE_TRAFFIC))
+    return realtime.active_users_panel(stored_clickstream(spark, base, CE_TRAFFIC, _last(minutes=30)))
 
 
 def events_per_second(spark: SparkSession, base: str) -> DataFrame:
-    return realtime.events_per_second(stored_clickstream(spark, base, ["timestamp"]))
+    return realtime.events_per_second(stored_clickstream(spark, base, ["timestamp"], _last(minutes=5)))
 
 
 def avg_load_time_ms(spark: SparkSession, base: str) -> DataFrame:
-    return realtime.avg_load_time_ms(stored_clickstream(spark, base, ["timestamp", "page_load_time"]))
+    return realtime.avg_load_time_ms(stored_clickstream(spark, base, ["timestamp", "page_load_time"], _last(minutes=5)))
 
 
 def bounce_rate_1h(spark: SparkSession, base: str) -> DataFrame:
     return realtime.bounce_rate_1h(
-        stored_clickstream(spark, base, ["timestamp", "event_type", "session_id"]))
+        stored_clickstream(spark, base, ["timestamp", "event_type", "session_id"], _last(hours=1)))
 
 
 def events_by_site_5min(spark: SparkSession, base: str) -> DataFrame:
@@ -90,15 +98,15 @@ def events_by_site_5min(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_sites_24h(spark: SparkSession, base: str) -> DataFrame:
-    return realtime.top_sites_24h(sites(spark, base), stored_clickstream(spark, base, CE_TRAFFIC))
+    return realtime.top_sites_24h(sites(spark, base), stored_clickstream(spark, base, CE_TRAFFIC, _last(hours=24)))
 
 
 def traffic_by_country(spark: SparkSession, base: str) -> DataFrame:
-    return realtime.traffic_by_country(stored_clickstream(spark, base, ["timestamp", "country"]))
+    return realtime.traffic_by_country(stored_clickstream(spark, base, ["timestamp", "country"], _last(hours=24)))
 
 
 def traffic_by_device(spark: SparkSession, base: str) -> DataFrame:
-    return realtime.traffic_by_device(stored_clickstream(spark, base, ["timestamp", "device_type"]))
+    return realtime.traffic_by_device(stored_clickstream(spark, base, ["timestamp", "device_type"], _last(hours=24)))
 
 
 def daily_registrations(spark: SparkSession, base: str) -> DataFrame:
@@ -106,7 +114,7 @@ def daily_registrations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, base: str) -> DataFrame:
-    return business.daily_revenue(stored_conversions(spark, base, CONV_TIME))
+    return business.daily_revenue(stored_conversions(spark, base, CONV_TIME, _last(days=30)))
 
 
 def total_users(spark: SparkSession, base: str) -> DataFrame:
@@ -133,7 +141,7 @@ def site_revenue_ranking(spark: SparkSession, base: str) -> DataFrame:
 
 
 def revenue_by_size(spark: SparkSession, base: str) -> DataFrame:
-    return business.revenue_by_size(stored_conversions(spark, base, CONV_TIME))
+    return business.revenue_by_size(stored_conversions(spark, base, CONV_TIME, _last(days=7)))
 
 
 def _stored_tables(spark: SparkSession, base: str, columns: list[str]) -> dict[str, DataFrame]:
@@ -153,7 +161,7 @@ def freshness_check(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_rate(spark: SparkSession, base: str) -> DataFrame:
-    return health.ingest_rate(stored_clickstream(spark, base, ["created_at"]))
+    return health.ingest_rate(stored_clickstream(spark, base, ["created_at"], _last(minutes=10), "created_at"))
 
 
 def recent_events(spark: SparkSession, base: str) -> DataFrame:

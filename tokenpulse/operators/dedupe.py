@@ -53,6 +53,18 @@ def first_arrival(df: DataFrame, key: Column, columns: list[str]) -> DataFrame:
     return df.groupBy(key.alias("_key")).agg(first.alias("_first")).select("_first.*")
 
 
+def rows_seen_since(df: DataFrame, key: Column, since: Column, time_col: str = "timestamp") -> DataFrame:
+    """All rows of the keys that have a row with ``time_col >= since``.
+
+    A stored row can only lie in a period if one of its key's rows does. So a
+    report on the period needs these keys alone, yet all of their rows, since an
+    earlier arrival may lie outside. The time filter reaches the scan that finds
+    the keys; all other rows are dropped before the grouping.
+    """
+    seen = df.filter(F.col(time_col) >= since).select(key.alias("_seen"))
+    return df.join(seen, key == F.col("_seen"), "left_semi")
+
+
 def dedupe_clickstream(ce: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Stored clickstream: one row per event id (case-insensitive), first arrival wins.
 
