@@ -5,7 +5,9 @@ Inputs are the sf0.01 landed tables split by the tests into files in
 arrival order, one file per micro-batch.
 """
 
+import datetime as dt
 import os
+import random
 import tempfile
 
 import pyarrow.compute as pc
@@ -21,7 +23,7 @@ from tokenpulse.sinks import storage
 from tokenpulse.sources import tables
 from tokenpulse import schemas as S
 from tokenpulse.streaming import ingest, metrics, publish, spikes as stream_spikes
-from tokenpulse.streaming.sources import read_all, run_to_end, stream_table
+from tokenpulse.streaming.sources import read_all, run_to_end, stream_table, write_batch_partition
 
 TO_END = {"availableNow": True}
 
@@ -188,18 +190,49 @@ def test_spike_stream_equals_batch_when_arrival_follows_time(spark):
         lo, hi = i * total // 3, (i + 1) * total // 3
         (ordered.filter((F.col("kafka_offset") > lo) & (F.col("kafka_offset") <= hi))
          .coalesce(1).write.mode("append").parquet(f"{base}/clickstream_events.parquet"))
-    root = tempfile.mkdtemp(prefix="tokenpulse-spk-out-")
-    alerts = stream_spikes.spike_stream(
-        stream_table(spark, base, "clickstream_events", max_files_per_trigger=1),
-        medium=8, high=15, watermark="7 days")
-    run_to_end(alerts.writeStream.format("parquet").option("path", f"{root}/out")
-               .option("checkpointLocation", f"{root}/cp").trigger(**TO_END).start())
-    got = spark.read.schema(stream_spikes.ALERT_SCHEMA).parquet(f"{root}/out")
+    got = spike_alerts_of(spark, base, medium=8, high=15)
     want = spikes.traffic_spikes(ce, medium=8, high=15)
     assert want.count() > 0
     assert rows(got) == rows(want)
 
 
+def spike_alerts_of(spark, base, **limits):
+    """Alerts of all micro-batches, one file each; every batch runs twice, as after a failure."""
+    root, found = tempfile.mkdtemp(prefix="tokenpulse-spk-out-"), f"{tempfile.mkdtemp(prefix='tokenpulse-spk-alerts-')}/alerts"
+
+    def deliver(events, batch_id):
+        for _ in range(2):
+            write_batch_partition(stream_spikes.spikes_batch(spark, events, batch_id, root, **limits), found, batch_id)
+
+    run_to_end(metrics.start_foreach(stream_table(spark, base, "clickstream_events", max_files_per_trigger=1),
+                                     deliver, f"{root}/cp", "spikes_test", TO_END))
+    return spark.read.schema(f"{stream_spikes.ALERT_SCHEMA}, batch_id long").parquet(found).drop("batch_id")
+
+
+def test_spike_stream_equals_counting_with_late_events_and_reused_ids(spark):
+    """Made-up events of two sites: late by hours, delivered again under the same or another time, across midnight."""
+    rng = random.Random(4)
+    start = dt.datetime(2026, 3, 1, 23, 50, tzinfo=dt.timezone.utc)
+    landed, seen, counted, want = [], set(), [], {}
+    for i in range(900):
+        event = rng.choice(["E", "e"]) + str(rng.randrange(700)) if i % 50 else rng.choice([None, ""])
+        at = None if i % 41 == 7 else start + dt.timedelta(seconds=i + rng.choice([0, 0, 0, -300, -3600, 30]))
+        site = rng.choice([None, 1, 1, 1])
+        landed.append((event, at, site, start + dt.timedelta(hours=1, seconds=i // 3), 0, i))
+        if event and at and event.lower() not in seen:
+            seen.add(event.lower())
+            counted.append((site or 0, at))
+            n = sum(s == (site or 0) and at - dt.timedelta(seconds=300) < t <= at for s, t in counted)
+            if n > 40:
+                want[event] = (n, "high" if n > 90 else "medium")
+    base = tempfile.mkdtemp(prefix="tokenpulse-late-")
+    schema = "event_id string, timestamp timestamp, ico_website_id int, created_at timestamp, kafka_partition int, kafka_offset long"
+    for i in range(0, 900, 300):
+        spark.createDataFrame(landed[i:i + 300], schema).coalesce(1).write.mode("append").parquet(f"{base}/clickstream_events.parquet")
+    got = {r.event_id: (r.event_count, r.severity) for r in spike_alerts_of(spark, base, medium=40, high=90).collect()}
+    assert got == want and len({severity for _, severity in want.values()}) == 2
+
+
 def test_dedupe_is_idempotent_over_its_own_output(spark):
     ce = tables.clickstream(spark, sf_dir("odd"))
     stored = dedupe.dedupe_clickstream(ce)
