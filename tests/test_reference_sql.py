@@ -124,3 +124,15 @@ def test_trailing_counts_match_brute_force(spark, bucket_seconds):
     df = spikes.traffic_spikes(ce, medium=8, high=15, bucket_seconds=bucket_seconds)
     n = assert_same_rows(df, spikes.traffic_spikes_sql(medium=8, high=15), base)
     assert n > 0
+
+
+def test_rollup_tables_of_all_grains_and_a_rerun(spark, tmp_path):
+    """Coarse tables come from the slices of finer ones; a rerun replaces rows."""
+    base = sf_dir("sf0.001")
+    facts = (analytics.stored_clickstream(spark, base, analytics.CE_ROLLUP),
+             analytics.stored_registrations(spark, base, analytics.REG_ROLLUP),
+             analytics.stored_conversions(spark, base, analytics.CONV_ROLLUP))
+    for _ in range(2):
+        rollups.write_rollups(*facts, str(tmp_path))
+    for grain, seconds in rollups.GRAINS.items():
+        assert_same_rows(rollups.read_rollup(spark, str(tmp_path), grain), rollups.metrics_rollup_sql(seconds), base)

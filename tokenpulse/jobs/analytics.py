@@ -9,6 +9,7 @@ from tokenpulse.jobs import outputs
 from tokenpulse.jobs.inputs import stored_clickstream, stored_conversions, stored_registrations
 from tokenpulse.operators import alerts, fraud, spikes, visits
 from tokenpulse.plans import business, rollups
+from tokenpulse.session import work_dir
 
 CE_ROLLUP = ["event_id", "session_id", "user_id", "timestamp", "event_type", "ico_website_id",
              "country", "device_type", "page_load_time", "session_duration"]
@@ -54,9 +55,11 @@ def geographic_shift_alert(spark: SparkSession, base: str) -> DataFrame:
 
 
 def metrics_rollup(spark: SparkSession, base: str) -> DataFrame:
-    return rollups.metrics_rollup(stored_clickstream(spark, base, CE_ROLLUP),
-                                  stored_registrations(spark, base, REG_ROLLUP),
-                                  stored_conversions(spark, base, CONV_ROLLUP))
+    """Write the rollup tables of all grains; returns the five-minute one."""
+    warehouse = work_dir(spark, "rollups")
+    rollups.write_rollups(stored_clickstream(spark, base, CE_ROLLUP), stored_registrations(spark, base, REG_ROLLUP),
+                          stored_conversions(spark, base, CONV_ROLLUP), warehouse)
+    return rollups.read_rollup(spark, warehouse)
 
 
 def hourly_trend(spark: SparkSession, base: str) -> DataFrame:

@@ -1,25 +1,32 @@
 """Rollup tables and user profiles.
 
-``metrics_rollup`` fills one rollup table per grain. Each fact is aggregated
-at the rollup key on its own; the parts are stacked with ``unionByName`` and
-merged with one more ``groupBy``, which (unlike a join) puts null countries
-and devices of different facts into the same row. Distinct counts are taken
-from raw events at every grain, since they do not add up across windows.
+``write_rollups`` fills one rollup table per grain. Events are read once and
+summed per window, session and user. These slices can be merged: those of an
+hour follow from those of its quarters, and distinct sessions and users stay
+exact, which counts alone would not.
+
+Each fact is aggregated at the rollup key on its own; the parts are stacked with
+``unionByName`` and merged with one more ``groupBy``, which (unlike a join) puts
+null countries and devices of different facts into the same row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenpulse import schemas as S
 from tokenpulse.functions.numeric import percent, percent_half_up
-from tokenpulse.functions.time import DEFAULT_AS_OF, floor_to, instant
+from tokenpulse.functions.time import DEFAULT_AS_OF, floor_to, instant, utc_date
 from tokenpulse.stored_sql import ALL_STORED_CTES, STORED_CLICKSTREAM_CTE
 
 SITE = "ico_website_id"
 KEYS = ["window_start", SITE, "country", "device_type"]
 GRAINS = {"5 minutes": 300, "15 minutes": 900, "hour": 3600, "day": 86400}
+ROLLUP_TABLES = {"5 minutes": "metrics_5min", "15 minutes": "metrics_15min", "hour": "metrics_hourly",
+                 "day": "metrics_daily"}
 
 ROLLUP_COLUMNS = ["window_start", "window_end", SITE, "country", "device_type", "total_events",
                   "unique_sessions", "unique_users", "page_views", "registrations", "conversions",
@@ -31,52 +38,52 @@ def grain_seconds(grain) -> int:
     return grain if isinstance(grain, int) else GRAINS[grain]
 
 
-def _event_measures(ce: DataFrame, seconds: int) -> tuple[DataFrame, DataFrame]:
-    ev = ce.filter(F.col("timestamp").isNotNull()) \
-        .withColumn("window_start", floor_to(F.col("timestamp"), seconds))
-    measures = (ev.groupBy(*KEYS)
-                .agg(F.count(F.lit(1)).alias("total_events"),
-                     F.count_distinct("session_id").alias("unique_sessions"),
-                     F.count_distinct("user_id").alias("unique_users"),
-                     F.count_if(F.col("event_type") == "page_view").alias("page_views"),
-                     F.avg("session_duration").alias("avg_session_duration"),
-                     F.avg("page_load_time").alias("avg_page_load_time")))
-    per_session = (ev.groupBy(*KEYS, "session_id")
-                   .agg(F.count_if(F.col("event_type") == "page_view").alias("_views")))
-    valid = F.col("session_id").isNotNull() & (F.col("session_id") != "")
-    bounce = (per_session.groupBy(*KEYS)
-              .agg(percent_half_up(F.count_if(valid & (F.col("_views") == 1)),
-                                   F.count_if(valid & (F.col("_views") >= 1))).alias("bounce_rate")))
-    return measures, bounce
+SLICE = [*KEYS, "session_id", "user_id"]
+SLICE_SUMS = ["events", "page_views", "duration", "durations", "load_time", "load_times"]
 
 
-def metrics_rollup(ce: DataFrame, reg: DataFrame, conv: DataFrame,
-                   grain="5 minutes") -> DataFrame:
-    """One row per (window, site, country, device) with any event, registration or conversion.
+def session_slices(ce: DataFrame, seconds: int) -> DataFrame:
+    """Sums per window, site, country, device, session and user."""
+    return (ce.filter(F.col("timestamp").isNotNull())
+            .withColumn("window_start", floor_to(F.col("timestamp"), seconds)).groupBy(*SLICE)
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.count_if(F.col("event_type") == "page_view").alias("page_views"),
+                 F.sum("session_duration").alias("duration"), F.count("session_duration").alias("durations"),
+                 F.sum("page_load_time").alias("load_time"), F.count("page_load_time").alias("load_times")))
 
-    Registrations count at their site and country with no device; conversions
-    (distinct converting users, presale revenue) land at the user's
-    registration site and country, so unregistered users' conversions drop out.
-    """
-    seconds = grain_seconds(grain)
-    measures, bounce = _event_measures(ce, seconds)
+
+def merge_slices(slices: DataFrame, seconds: int) -> DataFrame:
+    """The slices of a coarser grain, whose windows hold whole windows of the finer one."""
+    return (slices.withColumn("window_start", floor_to(F.col("window_start"), seconds)).groupBy(*SLICE)
+            .agg(*[F.sum(c).alias(c) for c in SLICE_SUMS]))
+
+
+def _rollup(slices: DataFrame, reg: DataFrame, converted: DataFrame, seconds: int) -> DataFrame:
+    mean = lambda total, n: (F.sum(total) / F.nullif(F.sum(n), F.lit(0))).cast("double")
+    measures = (slices.groupBy(*KEYS)
+                .agg(F.sum("events").alias("total_events"),
+                     F.count_distinct("user_id").alias("unique_users"),
+                     F.sum("page_views").alias("page_views"),
+                     mean("duration", "durations").alias("avg_session_duration"),
+                     mean("load_time", "load_times").alias("avg_page_load_time")))
+    valid = F.col("session_id").isNotNull() & (F.col("session_id") != "")
+    sessions = (slices.groupBy(*KEYS, "session_id").agg(F.sum("page_views").alias("_views"))
+                .groupBy(*KEYS)
+                .agg(F.count("session_id").alias("unique_sessions"),
+                     percent_half_up(F.count_if(valid & (F.col("_views") == 1)),
+                                     F.count_if(valid & (F.col("_views") >= 1))).alias("bounce_rate")))
     regs = (reg.filter(F.col("timestamp").isNotNull())
             .groupBy(floor_to(F.col("timestamp"), seconds).alias("window_start"), SITE, "country",
                      F.lit(None).cast("string").alias("device_type"))
             .agg(F.count(F.lit(1)).alias("registrations")))
-    home = reg.select("user_id", F.col(SITE).alias("_site"), F.col("country").alias("_country"))
-    convs = (conv.filter(F.col("timestamp").isNotNull() & F.col("user_id").isNotNull())
-             .select("user_id", "timestamp", "conversion_type", "amount_usd")
-             .join(home, "user_id")
-             .groupBy(floor_to(F.col("timestamp"), seconds).alias("window_start"),
-                      F.col("_site").alias(SITE), F.col("_country").alias("country"),
-                      F.lit(None).cast("string").alias("device_type"))
+    convs = (converted.groupBy(floor_to(F.col("timestamp"), seconds).alias("window_start"), SITE, "country",
+                               F.lit(None).cast("string").alias("device_type"))
              .agg(F.count_distinct("user_id").alias("conversions"),
                   F.sum(F.when(F.col("conversion_type") == S.PRESALE, F.col("amount_usd")))
                   .alias("total_revenue_usd")))
-    stacked = (measures.unionByName(bounce, allowMissingColumns=True)
-               .unionByName(regs, allowMissingColumns=True)
-               .unionByName(convs, allowMissingColumns=True))
+    stacked = measures
+    for part in (sessions, regs, convs):
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
     counts = ["total_events", "unique_sessions", "unique_users", "page_views", "registrations",
               "conversions"]
     doubles = ["avg_session_duration", "avg_page_load_time", "bounce_rate"]
@@ -92,6 +99,52 @@ def metrics_rollup(ce: DataFrame, reg: DataFrame, conv: DataFrame,
             .select(*ROLLUP_COLUMNS))
 
 
+def _at_home(reg: DataFrame, conv: DataFrame) -> DataFrame:
+    """Conversions of registered users, at the site and country where they registered."""
+    home = reg.select("user_id", SITE, "country")
+    return (conv.filter(F.col("timestamp").isNotNull() & F.col("user_id").isNotNull())
+            .select("user_id", "timestamp", "conversion_type", "amount_usd").join(home, "user_id"))
+
+
+def metrics_rollup(ce: DataFrame, reg: DataFrame, conv: DataFrame,
+                   grain="5 minutes") -> DataFrame:
+    """One row per (window, site, country, device) with any event, registration or conversion.
+
+    Registrations count at their site and country with no device; conversions
+    (distinct converting users, presale revenue) land at the user's
+    registration site and country, so unregistered users' conversions drop out.
+    """
+    seconds = grain_seconds(grain)
+    return _rollup(session_slices(ce, seconds), reg, _at_home(reg, conv), seconds)
+
+
+def write_rollups(ce: DataFrame, reg: DataFrame, conv: DataFrame, warehouse: str) -> None:
+    """Write the rollup table of every grain below ``warehouse``, partitioned by date.
+
+    A rerun replaces the rows of the dates it covers. Each grain is merged from
+    the slices of the one before.
+    """
+    reg, converted = reg.persist(), _at_home(reg, conv).persist()
+    slices, finer = {}, None
+    for grain, seconds in GRAINS.items():
+        finer = slices[grain] = (session_slices(ce, seconds) if finer is None else merge_slices(finer, seconds)).persist()
+
+    def write(grain: str) -> None:
+        rows = _rollup(slices[grain], reg, converted, GRAINS[grain]).withColumn("metric_date", utc_date(F.col("window_start")))
+        (rows.hint("rebalance", "metric_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("metric_date").parquet(f"{warehouse}/{ROLLUP_TABLES[grain]}"))
+
+    # The tables are independent, so their stages share the cluster.
+    with ThreadPoolExecutor(len(GRAINS)) as pool:
+        list(pool.map(write, GRAINS))
+    for rows in (reg, converted, *slices.values()):
+        rows.unpersist()
+
+
+def read_rollup(spark: SparkSession, warehouse: str, grain: str = "5 minutes") -> DataFrame:
+    return spark.read.parquet(f"{warehouse}/{ROLLUP_TABLES[grain]}").select(*ROLLUP_COLUMNS)
+
+
 def hourly_trend(ce: DataFrame, k: int = 5) -> DataFrame:
     """Distinct sessions and users summed over (site, country, device) groups,
     for the ``k`` latest hours with traffic, newest first."""
