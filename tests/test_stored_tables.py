@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from helpers import sf_dir
 from tokenpulse import schemas as S
 from tokenpulse.functions import rules
-from tokenpulse.jobs import events
+from tokenpulse.jobs import events, reports, windows as window_jobs
 from tokenpulse.jobs.storage import append_sites
+from tokenpulse.operators import windows
 from tokenpulse.plans import funnels
 from tokenpulse.session import checkpoint_root
 from tokenpulse.sinks import storage
@@ -35,12 +36,17 @@ def stored_metrics(spark, tmp_path):
     return path
 
 
-def test_upsert_adds_null_and_empty_country(spark, tmp_path):
+def test_upsert_measures_null_and_empty_country_together(spark, tmp_path):
     path = stored_metrics(spark, tmp_path)
+    visits = [("s1", 2, None), ("s1", 2, ""), ("s2", 2, ""), ("s3", 3, ""), ("s4", None, "Chad"), ("s5", 1, "France")]
+    events = spark.createDataFrame([(WINDOW, s, s, "page_view", site, country, "mobile", 1.0) for s, site, country in visits],
+                                   "timestamp timestamp, session_id string, user_id string, event_type string, ico_website_id int, "
+                                   "country string, device_type string, page_load_time double")
     for _ in range(2):
-        storage.upsert_metrics_table(spark, path, segments(spark, [(2, None, 5), (2, "", 7), (None, "Chad", 9), (1, "France", 3)]))
+        storage.upsert_metrics_table(spark, path, windows.segment_metrics(events, merge_blank=True))
     rows = storage.read_metrics_table(spark, path).collect()
-    assert sorted((str(r.ico_website_id), str(r.country)) for r in rows) == [("1", "France"), ("2", ""), ("2", "None"), ("None", "Chad")]
+    assert sorted((str(r.ico_website_id), str(r.country), r.total_events, r.unique_sessions) for r in rows) == \
+        [("1", "France", 1, 1), ("2", "None", 3, 2), ("3", "", 1, 1), ("None", "Chad", 1, 1)]
 
 
 def test_upsert_without_incoming_rows(spark, tmp_path):
@@ -75,6 +81,34 @@ def test_site_catalogue_loads_once(spark, tmp_path):
     seed = seed.select(*[F.col(c) if c in seed.columns else F.lit(None).cast("string").alias(c) for c in columns])
     path = f"file://{tmp_path}/sites"
     assert append_sites(spark, seed, path).count() == append_sites(spark, seed, path).count() == 5
+    unnamed = seed.limit(2).withColumn("domain", F.lit(None).cast("string")).union(seed.limit(1).withColumn("id", F.lit(None).cast("int")))
+    assert append_sites(spark, unnamed, path).count() == 5
+
+
+def test_runs_share_the_stored_warehouse(spark, tmp_path):
+    """A second run adds nothing, and a later delivery only what is new."""
+    spark.conf.set("spark.tokenpulse.storedWarehouse", str(tmp_path))
+    try:
+        for job in (events.dedupe_clickstream, events.dedupe_registrations, events.dedupe_conversions, window_jobs.events_per_minute):
+            first = job(spark, sf_dir("odd")).count()
+            assert first == job(spark, sf_dir("odd")).count() > 0
+        assert events.dedupe_clickstream(spark, sf_dir("sf0.001")).count() > reports.table_counts(spark, "").count()
+    finally:
+        spark.conf.unset("spark.tokenpulse.storedWarehouse")
+
+
+def test_retention_drops_dates_and_rewrites_one(spark, tmp_path):
+    path = str(tmp_path / "clicks")
+    times = [None, *(dt.datetime(2026, 3, day, hour) for day in (1, 9, 10, 11) for hour in (5, 18, 19))]
+    storage.write_partitioned(spark.createDataFrame(list(enumerate(times)), "event_id int, timestamp timestamp"), path)
+    before = {f: os.path.getmtime(f) for f in glob.glob(path + "/*/*/*.parquet")}
+    storage.register_partitioned(spark, path, "clicks_kept")
+    storage.drop_expired(spark, "clicks_kept", "2026-03-20 18:00:00", 10)
+    assert {r.event_id for r in spark.table("clicks_kept").collect()} == {0, 8, 9, 10, 11, 12}
+    assert len(spark.sql("SHOW PARTITIONS clicks_kept").collect()) == 3
+    read = {f.removeprefix("file://").removeprefix("file:") for f in spark.table("clicks_kept").inputFiles()}
+    # Later dates and rows without a time are still the same files, and no file was removed.
+    assert sum(f in before for f in read) == len(read) - 1 and before == {f: os.path.getmtime(f) for f in before}
 
 
 def test_sites_without_sessions_stay_in_funnels(spark):

@@ -123,7 +123,7 @@ def test_segment_upsert_stream_equals_batch(spark):
     got = storage.read_metrics_table(spark, table)
     ce = stored_clickstream(spark, sf_dir("sf0.01")).filter(metrics.on_time())
     want = storage.upsert_segment_metrics(tables.metrics_5min(spark, sf_dir("sf0.01")),
-                                          windows.segment_metrics(ce))
+                                          windows.segment_metrics(ce, merge_blank=True))
     assert rows(got, drop=["created_at"]) == rows(want, drop=["created_at"])
 
 

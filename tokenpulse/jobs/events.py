@@ -11,30 +11,33 @@ from tokenpulse import schemas as S
 from tokenpulse.jobs import outputs
 from tokenpulse.jobs.inputs import stored_registrations
 from tokenpulse.operators import dedupe, enrich, validate
-from tokenpulse.session import work_dir
 from tokenpulse.sinks import storage
 from tokenpulse.sources import tables
 
 POS = ["kafka_partition", "kafka_offset"]
+# Campaign reports need two columns beside the stored fields.
+REGISTRATION_COLUMNS = S.REGISTRATION_FIELDS + ["created_at", "utm_source", "utm_campaign"]
 
 
 def dedupe_clickstream(spark: SparkSession, base: str) -> DataFrame:
-    """Append the events not yet stored to the stored clickstream."""
-    return storage.append_new(dedupe.dedupe_clickstream(tables.clickstream(spark, base)),
-                              work_dir(spark, "clickstream_events"), ["lower(event_id)"])
+    """Append the events not yet stored to the stored clickstream, which is partitioned by date."""
+    rows = storage.with_event_partitions(dedupe.dedupe_clickstream(tables.clickstream(spark, base))).drop("event_month")
+    return storage.append_new(rows, outputs.stored_table(spark, "clickstream_events"), ["lower(event_id)"], "event_date") \
+        .drop("event_date")
 
 
 def dedupe_registrations(spark: SparkSession, base: str) -> DataFrame:
     """Append the users not yet stored; sign-ups that reuse a registration id are quarantined."""
-    kept, conflicts = dedupe.split_registrations(tables.registrations(spark, base))
+    kept, conflicts = dedupe.split_registrations(tables.registrations(spark, base), REGISTRATION_COLUMNS)
     outputs.quarantine(conflicts, "user_registrations")
-    return storage.append_new(kept, work_dir(spark, "user_registrations"), ["user_id"])
+    return storage.append_new(kept, outputs.stored_table(spark, "user_registrations"), ["user_id"]) \
+        .select(*S.REGISTRATION_FIELDS, "created_at")
 
 
 def dedupe_conversions(spark: SparkSession, base: str) -> DataFrame:
     """Append the conversions not yet stored to the stored conversions."""
     return storage.append_new(dedupe.dedupe_conversions(tables.conversions(spark, base)),
-                              work_dir(spark, "conversion_events"), ["lower(conversion_id)"])
+                              outputs.stored_table(spark, "conversion_events"), ["lower(conversion_id)"])
 
 
 def clean_clickstream(spark: SparkSession, base: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tokenpulse import schemas as S
 from tokenpulse.functions.time import DEFAULT_AS_OF, DEFAULT_UPSERT_AS_OF, instant
+from tokenpulse.jobs.events import REGISTRATION_COLUMNS
 from tokenpulse.jobs.inputs import stored_clickstream, stored_conversions, stored_registrations
 from tokenpulse.operators import dedupe, windows
 from tokenpulse.plans import funnels
@@ -18,8 +19,6 @@ from tokenpulse.sinks import storage
 from tokenpulse.sources import tables
 
 CE_COLUMNS = S.CLICKSTREAM_FIELDS + ["created_at"]
-# Campaign reports need two columns beside the stored fields.
-REGISTRATION_COLUMNS = S.REGISTRATION_FIELDS + ["created_at", "utm_source", "utm_campaign"]
 
 
 def write_partitioned_clickstream(spark: SparkSession, base: str) -> DataFrame:
@@ -29,10 +28,13 @@ def write_partitioned_clickstream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def apply_retention(spark: SparkSession, base: str) -> DataFrame:
-    current = work_dir(spark, "clickstream-current")
-    storage.write_partitioned(stored_clickstream(spark, base), current)
-    retained = storage.retain_partitions(spark, current, work_dir(spark, "clickstream-retained"))
-    return storage.read_partitioned(spark, retained).select(*CE_COLUMNS)
+    """Drop the expired dates of the partitioned clickstream table; returns what remains."""
+    path = work_dir(spark, "clickstream_current")
+    storage.write_partitioned(stored_clickstream(spark, base), path)
+    table = path.rpartition("/")[2].replace("-", "_")
+    storage.register_partitioned(spark, path, table)
+    storage.drop_expired(spark, table)
+    return spark.table(table).select(*CE_COLUMNS)
 
 
 def append_sites(spark: SparkSession, seed: DataFrame, path: str) -> DataFrame:
@@ -54,7 +56,7 @@ def upsert_segment_metrics(spark: SparkSession, base: str) -> DataFrame:
     ce = stored_clickstream(spark, base, ["session_id", "user_id", "timestamp", "event_type",
                                           "ico_website_id", "country", "device_type",
                                           "page_load_time"])
-    incoming = windows.segment_metrics_5min(ce, DEFAULT_UPSERT_AS_OF)
+    incoming = windows.segment_metrics_5min(ce, DEFAULT_UPSERT_AS_OF, merge_blank=True)
     storage.upsert_metrics_table(spark, path, incoming, DEFAULT_UPSERT_AS_OF)
     return storage.read_metrics_table(spark, path)
 

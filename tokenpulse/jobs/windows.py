@@ -8,7 +8,6 @@ from tokenpulse import schemas as S
 from tokenpulse.jobs import outputs
 from tokenpulse.jobs.inputs import stored_clickstream
 from tokenpulse.operators import windows
-from tokenpulse.session import work_dir
 from tokenpulse.sinks import storage
 
 # Columns the window metrics read from the stored clickstream.
@@ -19,7 +18,7 @@ CE_WINDOW = ["event_id", "session_id", "user_id", "timestamp", "event_type", "ic
 def events_per_minute(spark: SparkSession, base: str) -> DataFrame:
     """Append the minutes not yet stored to the realtime metrics table."""
     series = windows.events_per_minute(stored_clickstream(spark, base, ["timestamp", "ico_website_id"]))
-    return storage.append_new(series, work_dir(spark, "realtime_metrics"),
+    return storage.append_new(series, outputs.stored_table(spark, "realtime_metrics"),
                               ["timestamp", "metric_name", "ico_website_id"])
 
 

@@ -127,7 +127,8 @@ def site_window_summary(ce: DataFrame, size_minutes: int = 5, as_of=DEFAULT_AS_O
 
 
 def segment_metrics_5min(ce: DataFrame, as_of=DEFAULT_AS_OF,
-                         lookback: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+                         lookback: dt.timedelta = dt.timedelta(hours=1),
+                         merge_blank: bool = False) -> DataFrame:
     """Five-minute metrics per site, country and device over the hour before ``as_of``.
 
     The lower bound is strict. Nulls form their own groups; distinct counts
@@ -136,20 +137,30 @@ def segment_metrics_5min(ce: DataFrame, as_of=DEFAULT_AS_OF,
     end = to_instant(as_of)
     recent = ce.filter((F.col("timestamp") > instant(end - lookback))
                        & (F.col("timestamp") <= instant(end)))
-    return segment_metrics(recent)
+    return segment_metrics(recent, merge_blank)
 
 
-def segment_metrics(ce: DataFrame) -> DataFrame:
-    """Five-minute metrics per (window, site, country, device) over all given events."""
-    keys = ["window_start", SITE, "country", "device_type"]
-    out = (ce.filter(F.col("timestamp").isNotNull())
-           .withColumn("window_start", floor_to(F.col("timestamp"), 300))
-           .groupBy(*keys)
-           .agg(F.count(F.lit(1)).alias("total_events"),
+def segment_metrics(ce: DataFrame, merge_blank: bool = False) -> DataFrame:
+    """Five-minute metrics per (window, site, country, device) over all given events.
+
+    With ``merge_blank``, events with a null and with an empty country (or device)
+    are measured together, as rollup tables match them; the row then has null if
+    any of them has.
+    """
+    ev = (ce.filter(F.col("timestamp").isNotNull())
+          .withColumn("window_start", floor_to(F.col("timestamp"), 300)))
+    segments = ["country", "device_type"]
+    measures = [F.count(F.lit(1)).alias("total_events"),
                 F.count_distinct("session_id").alias("unique_sessions"),
                 F.count_distinct("user_id").alias("unique_users"),
                 F.count_if(F.col("event_type") == "page_view").alias("page_views"),
-                F.avg("page_load_time").alias("avg_page_load_time")))
+                F.avg("page_load_time").alias("avg_page_load_time")]
+    if merge_blank:
+        named = [F.when(F.count(c) == F.count(F.lit(1)), F.max(c)).alias(c) for c in segments]
+        out = (ev.groupBy("window_start", SITE, *[F.coalesce(c, F.lit("")).alias(f"_{c}") for c in segments])
+               .agg(*named, *measures))
+    else:
+        out = ev.groupBy("window_start", SITE, *segments).agg(*measures)
     return out.select("window_start",
                       (F.col("window_start") + F.expr("INTERVAL 5 MINUTES")).alias("window_end"),
                       SITE, "country", "device_type", "total_events", "unique_sessions",

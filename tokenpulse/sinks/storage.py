@@ -59,20 +59,39 @@ def apply_retention(ce: DataFrame, as_of=DEFAULT_AS_OF, days: int = 90) -> DataF
     return ce.filter(F.col("timestamp").isNull() | (F.col("timestamp") >= cutoff))
 
 
-def retain_partitions(spark: SparkSession, path: str, out_path: str, as_of=DEFAULT_AS_OF,
-                      days: int = 90) -> str:
-    """Stage the retained version of a partitioned table at ``out_path``.
+def register_partitioned(spark: SparkSession, path: str, table: str) -> None:
+    """Register the table that ``write_partitioned`` wrote to ``path`` in the catalogue.
 
-    Expired date partitions are never read (partition pruning drops them),
-    the boundary date is filtered row by row, and later dates are kept whole.
-    Readers switch to ``out_path`` once it is written.
+    The files stay outside the catalogue's own folder, so dropping the table or
+    its partitions removes no data.
+    """
+    rows = read_partitioned(spark, path)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (event_month, event_date) LOCATION '{path}'")
+    spark.sql(f"MSCK REPAIR TABLE {table}")
+
+
+def drop_expired(spark: SparkSession, table: str, as_of=DEFAULT_AS_OF, days: int = 90) -> None:
+    """Apply the retention period to a table of the catalogue, partition by partition.
+
+    Expired dates leave the table without being read. Only the boundary date is
+    rewritten: its remaining rows go to a new folder, which then takes the
+    partition's place. All other partitions, and rows without a timestamp, are not
+    touched. The files of what was dropped are left to the storage's own clean-up.
     """
     cutoff = to_instant(as_of) - dt.timedelta(days=days)
-    table = read_partitioned(spark, path)
-    live = table.filter(F.col("event_date").isNull() | (F.col("event_date") >= F.lit(cutoff.date())))
-    write_partitioned(apply_retention(live.drop("event_date", "event_month"), as_of, days),
-                      out_path)
-    return out_path
+    boundary = cutoff.date().isoformat()
+    found = [dict(part.split("=", 1) for part in r.partition.split("/")) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    spec = lambda p: f"PARTITION (event_month = '{p['event_month']}', event_date = DATE'{p['event_date']}')"
+    dated = [p for p in found if p["event_date"] not in ("null", "__HIVE_DEFAULT_PARTITION__")]
+    expired = [spec(p) for p in dated if p["event_date"] < boundary]
+    if expired:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(expired)}")
+    for p in (p for p in dated if p["event_date"] == boundary):
+        folder = work_dir(spark, f"{table}-{boundary}")
+        rows = spark.table(table).filter(F.col("event_date") == F.lit(cutoff.date())).drop("event_month", "event_date")
+        apply_retention(rows, as_of, days).write.parquet(folder)
+        spark.sql(f"ALTER TABLE {table} {spec(p)} SET LOCATION '{folder}'")
 
 
 # ---------------------------------------------------------------- site catalogue
@@ -84,10 +103,11 @@ def load_sites(seed: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     A row is added unless its id or its domain is already loaded. Rounds of set
     operations reproduce the sequential rule: a remaining row with no earlier
     remaining row sharing its id or domain is loaded; rows sharing an id or a
-    domain with it are then dropped; repeat until no row remains.
+    domain with it are then dropped; repeat until no row remains. Sites without
+    an id or a domain cannot be told apart and are left out.
     """
     order = F.struct("created_at", "id", "domain", "name")
-    rows = seed.select(*S.SITE_FIELDS).withColumn("_ord", order)
+    rows = seed.select(*S.SITE_FIELDS).filter("id IS NOT NULL AND domain IS NOT NULL").withColumn("_ord", order)
     loaded = None
     if existing is not None:
         known_ids = existing.select("id").distinct()
@@ -97,7 +117,7 @@ def load_sites(seed: DataFrame, existing: DataFrame | None = None) -> DataFrame:
         first_id = rows.groupBy("id").agg(F.min("_ord").alias("_ord"))
         first_domain = rows.groupBy("domain").agg(F.min("_ord").alias("_ord"))
         accepted = (rows.join(first_id, ["id", "_ord"], "left_semi")
-                    .join(first_domain, ["domain", "_ord"], "left_semi"))
+                    .join(first_domain, ["domain", "_ord"], "left_semi").dropDuplicates(["id"]))
         loaded = accepted if loaded is None else loaded.unionByName(accepted)
         rows = (rows.join(accepted.select("id"), "id", "left_anti")
                 .join(accepted.select("domain"), "domain", "left_anti"))
@@ -122,21 +142,16 @@ def _match_key(df: DataFrame) -> DataFrame:
 def upsert_segment_metrics(stored: DataFrame, incoming: DataFrame, as_of=DEFAULT_UPSERT_AS_OF) -> DataFrame:
     """The rollup table after merging ``incoming`` five-minute segment metrics.
 
-    Rows match on (window_start, site, country or '', device or ''). A matched
+    ``incoming`` has one row per match key: (window_start, site, country or '',
+    device or ''), as ``windows.segment_metrics`` gives with ``merge_blank``. A matched
     stored row takes the five incoming measures and keeps its other columns;
     an unmatched incoming row is added with the other measures 0 and
     ``created_at = as_of``; unmatched stored rows stay as they are.
     """
     key = ["window_start", "_ms", "_mc", "_md"]
     inc = _match_key(incoming)
-    # Null and empty text share one match key; a stored row takes one incoming row per key.
-    one = (inc.groupBy(*key)
-           .agg(F.min_by(F.struct("country", "device_type", *MEASURES_REPLACED),
-                         F.struct(F.col("country").isNotNull(), "country",
-                                  F.col("device_type").isNotNull(), "device_type")).alias("_r"))
-           .select(*key, "_r.*"))
     cur = _match_key(stored)
-    updates = one.select(*key, F.lit(True).alias("_matched"),
+    updates = inc.select(*key, F.lit(True).alias("_matched"),
                          *[F.col(m).alias(f"_new_{m}") for m in MEASURES_REPLACED])
     merged = cur.join(updates, key, "left")
     kept = merged.select(*[F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c))
@@ -207,10 +222,11 @@ def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 1000,
      .jdbc(url, table, properties=properties or {}))
 
 
-def append_new(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
+def append_new(rows: DataFrame, path: str, keys: list[str], partition_by: str | None = None) -> DataFrame:
     """Append the rows whose ``keys`` (SQL expressions) the table at ``path`` lacks; return the table.
 
-    Null keys equal each other. Appending the same rows again adds nothing.
+    Null keys equal each other. Appending the same rows again adds nothing. The
+    column ``partition_by``, if given, splits the table into folders.
     """
     spark = rows.sparkSession
     table = spark.read.schema(rows.schema)
@@ -218,7 +234,10 @@ def append_new(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
         stored = table.parquet(path).selectExpr(*[f"{key} AS _key{i}" for i, key in enumerate(keys)])
         same = [F.expr(key).eqNullSafe(F.col(f"_key{i}")) for i, key in enumerate(keys)]
         rows = rows.join(stored, same, "left_anti")
-    rows.write.mode("append").parquet(path)
+    if partition_by:
+        rows.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
+    else:
+        rows.write.mode("append").parquet(path)
     return table.parquet(path)
 
 
@@ -246,14 +265,17 @@ UPSERT_SEGMENT_METRICS_SQL = f"""
 WITH {STORED_CLICKSTREAM_CTE},
 i AS (
   SELECT make_timestamp(epoch_us(timestamp) // 300000000 * 300000000) AS window_start,
-         ico_website_id, country, device_type, count(*) AS total_events,
+         ico_website_id, CASE WHEN count(country) = count(*) THEN max(country) END AS country,
+         CASE WHEN count(device_type) = count(*) THEN max(device_type) END AS device_type,
+         count(*) AS total_events,
          count(DISTINCT session_id) AS unique_sessions, count(DISTINCT user_id) AS unique_users,
          count(*) FILTER (WHERE event_type = 'page_view') AS page_views,
          avg(page_load_time) AS avg_page_load_time
   FROM ce
   WHERE timestamp > TIMESTAMPTZ '2026-03-05 11:00:00+00'
     AND timestamp <= TIMESTAMPTZ '2026-03-05 12:00:00+00'
-  GROUP BY ALL)
+  GROUP BY make_timestamp(epoch_us(timestamp) // 300000000 * 300000000), ico_website_id,
+           coalesce(country, ''), coalesce(device_type, ''))
 SELECT s.window_start, s.window_end, s.ico_website_id, s.country, s.device_type,
        CASE WHEN i.window_start IS NULL THEN s.total_events ELSE i.total_events END AS total_events,
        CASE WHEN i.window_start IS NULL THEN s.unique_sessions ELSE i.unique_sessions END
