@@ -5,11 +5,11 @@ An occurrence relation lists, in text order, which phrase of the current length
 starts at each word. It is stored in blocks: a block holds some texts of one
 language, so it is bounded whatever the corpus or a language grows to.
 
-Each level counts its phrases over all blocks and keeps the frequent ones. These
-are joined back to the blocks by their members, and only occurrences of frequent
-phrases are merged with their neighbours, one word further on, into the
-occurrences of the next length. Counts leave a block already summed, so a phrase
-that stands in every text is one row per block when it is shuffled.
+Each level brings the blocks' counts of a phrase together once, adds them up and
+keeps the frequent phrases. These go back to their blocks, where only occurrences
+of frequent phrases are merged with their neighbours, one word further on, into
+the occurrences of the next length. Counts leave a block already summed, so a
+phrase that stands in every text is one row per block when it is shuffled.
 """
 
 from __future__ import annotations
@@ -32,11 +32,24 @@ PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 BLOCK_BYTES = 8 << 20
 HELD_BYTES = 32 << 20
 SCORE_UNIT = 2_000_000
+# A block's phrases have numbers below this; 2^16 blocks of 2^20 tasks still give different ids.
+BLOCK_PHRASES = 1 << 26
 
 _GAP = np.zeros(256, dtype=bool)
 _GAP[[ord(c) for c in PIECE_ENDS + " \t"]] = True
 
 
+def _pack(at: np.ndarray) -> pa.Array:
+    """Places as compressed bytes: most are -1 or few different numbers."""
+    data = at.astype("<i4").tobytes()
+    return pa.array([len(at).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)], pa.binary())
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    return np.frombuffer(pa.decompress(data[8:], 4 * size, "zstd", asbytes=True), "<i4")
+
+
 def _first_level(texts: list[str]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """Word number at every place (-1 between pieces), the distinct words, and their counts."""
     data = LOWER[np.frombuffer("\n".join(["", *texts, ""]).encode("utf-8", "replace"), dtype=np.uint8)]
@@ -56,7 +69,7 @@ def _first_level(texts: list[str]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
 
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(lang, text) to one row per block of one language."""
-    part, number = TaskContext.get().partitionId() << 32, 0
+    part, number = TaskContext.get().partitionId() << 16, 0
     held: dict[str, list[str]] = {}
     sizes: dict[str, int] = {}
 
@@ -66,7 +79,7 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes.pop(lang)
         number += 1
         return pa.RecordBatch.from_arrays(
-            [pa.array([part + number]), pa.array([lang]), pa.array([at], pa.list_(pa.int32())),
+            [pa.array([part + number]), pa.array([lang]), _pack(at),
              pa.array([words.to_pylist()], pa.list_(pa.string())), pa.array([counts], pa.list_(pa.int64()))],
             ["block", "lang", "at", "word", "n"])
 
@@ -89,11 +102,11 @@ def _longer(block: pa.Table, frequent: pa.Table) -> pa.Table:
     Two frequent phrases that start at neighbouring places of a piece overlap in
     all but their ends, and so make up one phrase that is a word longer.
     """
-    schema = pa.schema({"block": pa.int64(), "at": pa.list_(pa.int32()), "head": pa.list_(pa.int64()),
+    schema = pa.schema({"block": pa.int64(), "at": pa.binary(), "head": pa.list_(pa.int64()),
                         "tail": pa.list_(pa.int64()), "n": pa.list_(pa.int64())})
     if not block.num_rows or not frequent.num_rows:
         return schema.empty_table()
-    at = block.column("at").combine_chunks().values.to_numpy()
+    at = _unpack(block.column("at")[0].as_py())
     numbers, phrases = frequent.column("number").to_numpy(), frequent.column("phrase_id").to_numpy()
     # Place in the list of frequent phrases; what is not frequent, and the end, has none.
     known = np.full(max(at.max(initial=0), numbers.max()) + 2, -1, dtype=np.int64)
@@ -105,8 +118,8 @@ def _longer(block: pa.Table, frequent: pa.Table) -> pa.Table:
         return schema.empty_table()
     longer = np.full(len(at), -1, dtype=np.int32)
     longer[both] = number
-    lists = [longer, phrases[pairs // len(numbers)], phrases[pairs % len(numbers)], counts]
-    return pa.table([block.column("block").combine_chunks(), *(pa.array([v], t.type) for v, t in zip(lists, list(schema)[1:]))], schema=schema)
+    lists = [phrases[pairs // len(numbers)], phrases[pairs % len(numbers)], counts]
+    return pa.table([block.column("block").combine_chunks(), _pack(longer), *(pa.array([v], pa.list_(pa.int64())) for v in lists)], schema=schema)
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:
@@ -117,27 +130,33 @@ def _stored(rows: DataFrame, name: str) -> DataFrame:
 
 def _frequent_phrases(texts: DataFrame, least: int, longest: int) -> tuple[DataFrame, DataFrame]:
     """``(lang, n)`` and ``(lang, size, phrase, a)``: word totals, and all phrases of up to ``longest`` words found ``least`` times."""
-    blocks = _stored(texts.mapInArrow(_word_blocks, "block long, lang string, at array<int>, word array<string>, n array<long>"), "words")
+    blocks = _stored(texts.mapInArrow(_word_blocks, "block long, lang string, at binary, word array<string>, n array<long>"), "words")
     totals = blocks.groupBy("lang").agg(F.sum(F.expr("aggregate(n, 0L, (s, x) -> s + x)")).alias("n"))
     found, keys, shorter = None, ["lang", "word"], None
     for size in range(1, longest + 1):
-        members = blocks.select("block", *(["lang"] if size == 1 else []), F.posexplode(F.arrays_zip(*(keys[1:] if size == 1 else keys), "n"))) \
-            .select("block", F.col("pos").alias("number"), *(["lang"] if size == 1 else []), "col.*")
-        counts = members.groupBy(*keys).agg(F.sum("n").alias("a")).where(F.col("a") >= least).withColumn("phrase_id", F.monotonically_increasing_id())
+        named, lists = (["lang"], ["word"]) if size == 1 else ([], keys)
+        members = blocks.select("block", *named, F.posexplode(F.arrays_zip(*lists, "n"))) \
+            .select("block", F.col("pos").alias("number"), *named, "col.*") \
+            .withColumn("own_id", F.col("block") * BLOCK_PHRASES + F.col("number"))
+        # A phrase is one row per block here, and takes its id from the first of them.
+        same = Window.partitionBy(*keys)
+        counted = members.withColumns({"a": F.sum("n").over(same), "phrase_id": F.min("own_id").over(same)}).where(F.col("a") >= least)
+        first = F.col("own_id") == F.col("phrase_id")
+        frequent = _stored(counted.select("block", "number", "phrase_id", *(F.when(first, F.col(c)).alias(c) for c in [*keys, "a"])), f"frequent-{size}")
+        level = frequent.where("a IS NOT NULL")
         if size > 1:
             head = shorter.select(F.col("phrase_id").alias("head"), "lang", F.col("phrase").alias("start"))
             tail = shorter.select(F.col("phrase_id").alias("tail"), F.substring_index("phrase", " ", -1).alias("end"))
-            counts = counts.join(head, "head").join(tail, "tail").withColumn("phrase", F.concat_ws(" ", "start", "end"))
+            level = level.join(head, "head").join(tail, "tail").withColumn("phrase", F.concat_ws(" ", "start", "end"))
         else:
-            counts = counts.withColumn("phrase", F.col("word"))
-        # Written once, so that the numbers given to phrases stay the same wherever they are read.
-        level = _stored(counts.select("phrase_id", *dict.fromkeys([*keys, "lang", "phrase"]), "a"), f"phrases-{size}")
+            level = level.withColumn("phrase", F.col("word"))
+        level = _stored(level.select("phrase_id", "lang", "phrase", "a"), f"phrases-{size}")
         rows = level.select("lang", F.lit(size).alias("size"), "phrase", "a")
         found = rows if found is None else found.union(rows)
         if size < longest:
-            frequent = members.join(level.select(*keys, "phrase_id"), keys).select(F.col("block").alias("owner"), "number", "phrase_id")
-            blocks = _stored(blocks.select("block", "at").groupBy("block").cogroup(frequent.groupBy("owner"))
-                             .applyInArrow(_longer, "block long, at array<int>, head array<long>, tail array<long>, n array<long>"), f"occurrences-{size + 1}")
+            returned = frequent.select(F.col("block").alias("owner"), "number", "phrase_id")
+            blocks = _stored(blocks.select("block", "at").groupBy("block").cogroup(returned.groupBy("owner"))
+                             .applyInArrow(_longer, "block long, at binary, head array<long>, tail array<long>, n array<long>"), f"occurrences-{size + 1}")
             keys, shorter = ["head", "tail"], level
     return totals, found
 
