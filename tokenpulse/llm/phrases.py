@@ -136,13 +136,12 @@ def _frequent_phrases(texts: DataFrame, least: int, longest: int) -> tuple[DataF
     for size in range(1, longest + 1):
         named, lists = (["lang"], ["word"]) if size == 1 else ([], keys)
         members = blocks.select("block", *named, F.posexplode(F.arrays_zip(*lists, "n"))) \
-            .select("block", F.col("pos").alias("number"), *named, "col.*") \
-            .withColumn("own_id", F.col("block") * BLOCK_PHRASES + F.col("number"))
+            .select((F.col("block") * BLOCK_PHRASES + F.col("pos")).alias("own_id"), *named, "col.*")
         # A phrase is one row per block here, and takes its id from the first of them.
         same = Window.partitionBy(*keys)
         counted = members.withColumns({"a": F.sum("n").over(same), "phrase_id": F.min("own_id").over(same)}).where(F.col("a") >= least)
         first = F.col("own_id") == F.col("phrase_id")
-        frequent = _stored(counted.select("block", "number", "phrase_id", *(F.when(first, F.col(c)).alias(c) for c in [*keys, "a"])), f"frequent-{size}")
+        frequent = _stored(counted.select("own_id", "phrase_id", *(F.when(first, F.col(c)).alias(c) for c in [*keys, "a"])), f"frequent-{size}")
         level = frequent.where("a IS NOT NULL")
         if size > 1:
             head = shorter.select(F.col("phrase_id").alias("head"), "lang", F.col("phrase").alias("start"))
@@ -154,7 +153,7 @@ def _frequent_phrases(texts: DataFrame, least: int, longest: int) -> tuple[DataF
         rows = level.select("lang", F.lit(size).alias("size"), "phrase", "a")
         found = rows if found is None else found.union(rows)
         if size < longest:
-            returned = frequent.select(F.col("block").alias("owner"), "number", "phrase_id")
+            returned = frequent.select(F.expr(f"own_id DIV {BLOCK_PHRASES}").alias("owner"), F.expr(f"own_id % {BLOCK_PHRASES}").alias("number"), "phrase_id")
             blocks = _stored(blocks.select("block", "at").groupBy("block").cogroup(returned.groupBy("owner"))
                              .applyInArrow(_longer, "block long, at binary, head array<long>, tail array<long>, n array<long>"), f"occurrences-{size + 1}")
             keys, shorter = ["head", "tail"], level
