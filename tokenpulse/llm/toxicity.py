@@ -21,15 +21,15 @@ from pyspark.sql import functions as F
 from tokenpulse.llm.logistic import calibrate, sigmoid
 from tokenpulse.llm.sampling import training_rows
 
-# Insults that count before anything is learned, with their weight.
-SEED_TERMS = ["asshole", "bastard", "bitch", "clown", "cretin", "cunt", "dickhead", "disgusting", "dumbass", "fuck", "idiot",
-              "imbecile", "loser", "lowlife", "moron", "motherfuck", "nazi", "pathetic", "retard", "scum", "shit", "slut",
-              "stupid", "trash", "vermin", "whore", "worthless"]
+# Common English swear words and insults, which count before anything is learned, with their weight.
+SEED_TERMS = ["asshole", "bastard", "bitch", "bullshit", "cunt", "dickhead", "dumbass", "fuck", "idiot", "imbecile", "moron",
+              "motherfuck", "retard", "scumbag", "shithead", "slut", "stupid", "whore"]
 SEED_WEIGHT = 4.0
 
-# Harmless phrases that hold a lexicon entry.
-EXCEPTIONS = ["trash can", "trash bin", "trash collection", "circus clown", "clown fish", "clownfish", "pond scum",
-              "sore loser", "stupidly easy", "shitake"]
+# Harmless phrases that hold a word which can be an insult. Phrases that also occur inside
+# insults, as in "you trash can go", are listed with the words that make them harmless.
+EXCEPTIONS = [*(f"{word} trash {thing}" for word in ("a", "the", "my", "our", "your", "full", "empty") for thing in ("can", "bin", "bag")),
+              "trash collection", "circus clown", "clown fish", "clownfish", "pond scum", "sore loser", "stupidly easy"]
 
 # Letters of other scripts that look like Latin ones.
 HOMOGLYPHS = {"а": "a", "в": "b", "е": "e", "к": "k", "м": "m", "н": "h", "о": "o", "р": "p", "с": "c", "т": "t", "у": "y",
@@ -39,6 +39,8 @@ HOMOGLYPHS = {"а": "a", "в": "b", "е": "e", "к": "k", "м": "m", "н": "h",
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "l": "i"}
 
 SHORTEST, LONGEST = 4, 10
+# Words added to a text's length, so that one word does not decide over a short text.
+ADDED_WORDS = 50
 
 
 @cache
@@ -88,8 +90,8 @@ class ToxicityModel:
         """Sum of the entries' weights, set against the text's length.
 
         Of entries at one place the longest counts, and exceptions beat the
-        entries they cover. The weights are divided by the number of words, with
-        a floor that keeps one word from deciding over a short text.
+        entries they cover. The weights are divided by the number of words;
+        signs and spaces do not count as such.
         """
         folded, hits = fold(text), {}
         if not len(self.automaton()):
@@ -104,7 +106,7 @@ class ToxicityModel:
                 total += weight
             if weight == 0.0:
                 covered = max(covered, end)
-        return float(np.log1p(100 * total / (folded.count(" ") + 50)))
+        return float(np.log1p(100 * total / (len(folded.split()) + ADDED_WORDS)))
 
     def score(self, texts) -> np.ndarray:
         return sigmoid(self.slope * np.array([self.strength(t) for t in texts], dtype=np.float64) + self.offset)
@@ -174,8 +176,8 @@ def _model(shared) -> ToxicityModel:
     return shared.value
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``toxicity``, the probability that a reader would call the text toxic.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
+    """``docs`` with ``score_col``, the probability that a reader would call the text toxic.
 
     Null and empty texts score like harmless short ones. An existing column of
     this name is replaced; all other columns pass through.
@@ -188,4 +190,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
         return pd.Series(_model(shared).score(texts))
 
-    return docs.withColumn("toxicity", score(F.col(text_col).cast("string")))
+    return docs.withColumn(score_col, score(F.col(text_col).cast("string")))
