@@ -6,10 +6,10 @@ from page to page carries the articles; one that repeats a few contents is
 furniture. This content importance is the entropy of the branch's contents over
 the host's pages, drawn towards that over all hosts while a host has few pages.
 The presentation counts as well, but less: tags and names such as ``article`` or
-``sidebar`` say what a branch is, unless its contents clearly repeat or vary.
-Branches of low importance are removed. Only elements that HTML itself sets apart
-from the text, such as ``nav`` and ``footer``, go whatever they hold: a footer may
-differ on every page.
+``widget`` say what a branch is, unless its contents clearly repeat or vary.
+Branches of low importance are removed. Elements that HTML itself sets apart from
+the text, such as ``nav`` and ``footer``, and those named as comments, sidebars,
+adverts and the like go whatever they hold: comments differ on every page.
 """
 
 from __future__ import annotations
@@ -34,10 +34,14 @@ HEAD_TAGS = {"base", "link", "meta", "script", "style", "noscript", "template",
 FURNITURE_TAGS = set("nav header footer aside form iframe object svg canvas button select textarea dialog menu".split()) | HIDDEN_TAGS
 # Those of them that may also hold the text: a form around the page, an article's header.
 MIXED_TAGS = {"form", "header"}
-# Words in classes, ids and roles of such elements.
-FURNITURE_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header login "
-                      "menu nav navbar navigation newsletter notice popup promo related share sharing sidebar signup social sponsor sponsored "
-                      "subscribe toolbar widget".split())
+# Words in classes, ids and roles of elements that are never main text.
+OUTSIDE_NAMES = set("ad ads advert advertisement comment comments consent cookie cookies disqus footer menu nav navbar navigation notice sidebar "
+                    "sponsor sponsored".split())
+# Those of elements that mostly stand around it; their contents can outvote the name.
+FURNITURE_NAMES = OUTSIDE_NAMES | set("banner breadcrumb breadcrumbs header login newsletter popup promo related share sharing signup social "
+                                      "subscribe toolbar widget".split())
+# Names that tell a layout and not what an element is, such as "has-sidebar".
+LAYOUT_NAME = re.compile(r"\b(no|has|with|without)[-_][a-z_-]+")
 ARTICLE_TAGS = {"article", "main"}
 BLOCK_TAGS = set("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main "
                  "ol p pre section summary table tbody td tfoot th thead tr ul".split()) | FURNITURE_TAGS
@@ -61,12 +65,16 @@ class _Page(HTMLParser):
     ``role`` is what the presentation says: 1 inside an article, 0 inside
     what is named like furniture and outside the article of a page that marks one, else None. An article counts even inside
     an element that is named like furniture, as themes name their wrappers so,
-    unless the page has another article in fewer such elements.
+    unless the page has another article in fewer such elements: that one is a
+    comment or a teaser. What is named as lying outside the text is left out,
+    but where a page marks no article and all its text is inside such
+    elements, they are wrappers and count as ordinary furniture.
     """
 
     def __init__(self, html: str | None):
         super().__init__(convert_charrefs=True)
-        # Open elements: tag, style, role (-1 in furniture tags) and the number of furniture elements around.
+        # Open elements: tag, style, role and the number of furniture elements around.
+        # The role is -1 in furniture tags, and -2 in elements named as outside the text.
         self.open: list[tuple[str, str, int | None, int]] = [("", "", None, 0)]
         found: list[tuple[str, int | None, int, str]] = []
         self.found = found
@@ -76,10 +84,11 @@ class _Page(HTMLParser):
         self._end_block()
         least = min((depth for _, role, depth, _ in found if role == 1), default=None)
         self.blocks: list[tuple[str, int | None, str]] = []
+        wrapped = all(role in (-1, -2) for _, role, _, _ in found)
         for path, role, depth, text in found:
-            if role is None and least == 0 or role == 1 and depth > least:
+            if role is None and least == 0 or role == -2 and wrapped:
                 role = 0
-            if role != -1:
+            if role not in (-1, -2) and not (role == 1 and depth > least):
                 self.blocks.append((f"{path}:{'' if role is None else role}", role, text))
 
     def _end_block(self) -> None:
@@ -107,13 +116,14 @@ class _Page(HTMLParser):
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
         _, path, role, depth = self.open[-1]
         # Names of the whole page tell its layout, such as "no-sidebar".
-        named = tag not in ("html", "body") and bool(FURNITURE_NAMES.intersection(re.split(r"[^a-z]+", names)))
+        words = set() if tag in ("html", "body") else set(re.split(r"[^a-z]+", LAYOUT_NAME.sub("", names)))
+        named = not words.isdisjoint(FURNITURE_NAMES)
         if role == -1 or tag in FURNITURE_TAGS - MIXED_TAGS:
             role = -1
         elif tag in ARTICLE_TAGS and role != 1:
             role, depth = 1, depth + named
         elif tag in MIXED_TAGS or named:
-            role, depth = 0, depth + 1
+            role, depth = -2 if role == -2 or not words.isdisjoint(OUTSIDE_NAMES) else 0, depth + 1
         style = tag + "." + re.sub(r"[\d\s]+", " ", names).strip() if names else tag
         self.open.append((tag, f"{path}/{style}", role, depth))
 
@@ -196,9 +206,10 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
 
     White space inside a block becomes one space, and blocks are joined in page
     order by an empty line. Every page loses scripts, menus, footers and the
-    like, and the branches that its site's style tree finds unimportant: what
-    repeats from page to page, and what is named like furniture or surrounds a
-    marked article, unless it clearly varies.
+    like, elements named as comments, sidebars, adverts or notices, and the
+    branches that its site's style tree finds unimportant: what repeats from
+    page to page, and what has another furniture name or surrounds a marked
+    article, unless it clearly varies.
 
     Null and empty pages give an empty text; broken HTML is read as far as it
     goes; pages with a null URL share the host "". Extra columns are ignored.
