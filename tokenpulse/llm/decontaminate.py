@@ -26,6 +26,8 @@ NAME, NUMBER, UNIT = "\ue001", "\ue002", "\ue003"
 
 # Up to this many benchmark windows or hits are broadcast; more are joined by shuffle.
 BROADCAST_ROWS = 200_000
+# Items with all their words are larger, so fewer of them are.
+BROADCAST_ITEMS = 20_000
 # Parts of one copy are shifted against each other by at most this many inserted or missing words.
 INSERTED = 10
 
@@ -62,6 +64,23 @@ def _windows(template: str, size: int) -> str:
             f"slice(transform(t, (x, i) -> xxhash64({window})), 1, greatest(0, size(t) - {size - 1}))))")
 
 
+def _short_leaks(texts: DataFrame, benchmark: DataFrame, size: int) -> DataFrame | None:
+    """Word for word copies of items of fewer than ``size`` words; None if there are no such items.
+
+    Texts are cut into windows only for the lengths that such items have.
+    """
+    plain = F.expr(_plain(_words("body")))
+    items = benchmark.select("item", plain.alias("words")).where("words <> ''") \
+        .withColumn("n", F.size(F.split("words", " "))).where(F.col("n") < size)
+    lengths = sorted(r.n for r in items.select("n").distinct().collect())
+    if not lengths:
+        return None
+    windows = ", ".join(f"transform(slice(w, 1, greatest(0, size(w) - {n - 1})), (x, i) -> array_join(slice(w, i + 1, {n}), ' '))" for n in lengths)
+    found = texts.select("doc", F.split(plain, " ").alias("w")).select("doc", F.explode(F.expr(f"array_distinct(concat({windows}))")).alias("words"))
+    return found.join(broadcast_if_few(items, BROADCAST_ROWS), "words") \
+        .select("doc", "item", F.lit(1).cast("long").alias("matched_windows"), F.lit(1).cast("long").alias("item_windows"), F.lit(0).alias("changed_slots"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text", size: int = 5, percent: int = 50) -> DataFrame:
     """Texts that hold a benchmark item, one row per text and item.
@@ -74,12 +93,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     ``changed_slots`` counts the values that differ from the item's, in the
     variant with the fewest.
 
-    Null and empty texts, and items of fewer than ``size`` words, match nothing.
+    Items of fewer than ``size`` words are one window and leak only word for
+    word, in any case. Null and empty texts and items match nothing.
     Repeated items each give their rows; repeated passages in a text count
     once. Extra columns are ignored, and empty tables give an empty result.
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("body"))
+    short = _short_leaks(texts, benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).cast("string").alias("body")), size)
     # An item in capitals shows no names: all its words count as they are.
     items = benchmark.select(F.col(item_col).alias("item"), F.expr(_words(f"`{item_text_col}`")).alias("w"), F.col(item_text_col).alias("raw")) \
         .select("item", F.expr(f"split(if(raw = upper(raw), {_plain('w')}, w), ' ')").alias("item_words")) \
@@ -114,7 +135,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         .groupBy("doc", "item").agg(F.collect_list(F.col("shift").cast("int")).alias("shifts"))
 
     # Fill the placeholders: the words of text and item that stand in the same place.
-    found = leaking.join(broadcast_if_few(hits.join(shifts, ["doc", "item"]).join(items, "item").checkpoint(), BROADCAST_ROWS), "doc") \
+    found = leaking.join(hits.join(shifts, ["doc", "item"]).checkpoint(), "doc").join(broadcast_if_few(items, BROADCAST_ITEMS), "item") \
         .withColumn("words", F.split("words", " ")) \
         .withColumn("slots", F.expr(
             "transform(shifts, shift -> array_distinct(filter(transform(template, (t, i) -> struct(t AS kind, item_words[i] AS old, "
@@ -123,5 +144,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
             f"AND (s.kind <> '{NAME}' OR startswith(s.new, '{NAME}')) AND (s.kind <> '{NUMBER}' OR s.new RLIKE '^[0-9]'))))")) \
         .withColumn("slots", F.expr("filter(slots, v -> size(v) = size(array_distinct(transform(v, s -> struct(s.kind, s.old)))))")) \
         .where("size(slots) > 0")
-    return found.select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "matched_windows", "item_windows",
-                        F.expr("array_min(transform(slots, v -> size(filter(v, s -> s.old <> s.new))))").alias("changed_slots"))
+    found = found.select("doc", "item", "matched_windows", "item_windows",
+                         F.expr("array_min(transform(slots, v -> size(filter(v, s -> s.old <> s.new))))").alias("changed_slots"))
+    return (found.union(short) if short else found).withColumnsRenamed({"doc": id_col, "item": item_col})
