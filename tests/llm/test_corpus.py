@@ -61,6 +61,13 @@ def test_toxicity_sees_through_disguise_and_spares_exceptions(spark):
     assert [r.toxicity >= 0.5 for r in rows] == [True, True, True, False, False, False, False]
 
 
+def test_toxicity_counts_words_and_reads_around_exceptions(spark):
+    model = toxicity.ToxicityModel({"idiot": 4.0, "trash": 4.0})
+    insults = ["you are an idiot" + " !" * 300, "idiot" + " " * 300, "you trash can go to hell"]
+    harmless = ["the trash can is full", "empty your trash bin", "! " * 300]
+    assert [x >= 0.5 for x in model.score(insults + harmless)] == [True] * 3 + [False] * 3
+
+
 def test_toxicity_learns_terms(spark):
     rng = random.Random(5)
     rows = [(i, sentence(rng, 30) + (" grumblefix" if i % 2 else ""), i % 2) for i in range(60)]
@@ -97,6 +104,15 @@ def test_contents_outvote_tags_and_names(spark):
     assert page_texts(spark, ["<article>Story</article>"] * 30) == ["Story"] * 30
 
 
+def test_comments_sidebars_and_adverts_go_though_they_vary(spark):
+    pages = [f"<div class='has-sidebar'><article><p>Story {i}</p><div class='comments'><article>Reply {i}</article><p>Too {i}</p></div>"
+             f"<div class='ad-slot'>Buy {i}</div></article><div class='sidebar'>Side {i}</div><div id=comments>I agree {i}</div></div>" for i in range(40)]
+    assert page_texts(spark, pages) == [f"Story {i}" for i in range(40)]
+    # Without a marked article, a name around the whole text is that of a wrapper.
+    wrapped = [f"<nav>Menu</nav><div class='page sidebar'><p>Story {i}</p></div>" for i in range(40)]
+    assert page_texts(spark, wrapped) == [f"Story {i}" for i in range(40)]
+
+
 def test_articles_inside_wrappers_and_without_head_end(spark):
     pages = ["<body class='no-sidebar'><article>One</article>", "<div class='elementor-widget'><main>Two</main></div>",
              "<html><head><title>t</title><meta name=a><body><p>Three", "<head><title>t</title><p>Four", "<head><title>t</title><b>Five</b>",
@@ -144,6 +160,13 @@ def test_leaks_in_any_case(spark):
     assert got == {(0, 7): 0, (1, 7): 0, (2, 7): 0, (3, 8): 0}
 
 
+def test_short_items_leak_word_for_word(spark):
+    bench = spark.createDataFrame([(1, "Name the capital"), (2, "What?"), (3, ""), (4, None), (5, "2 + 2 = 4")], "item_id long, text string")
+    texts = ["please name the CAPITAL, now", "name a capital", "so what", "whatever", "2+2=4", "3 + 3 = 6", "name the", "", None]
+    got = decontaminate.find_leaks(frame(spark, texts), bench).collect()
+    assert sorted((r.doc_id, r.item_id, r.changed_slots) for r in got) == [(0, 1, 0), (2, 2, 0), (4, 5, 0)]
+
+
 def test_leak_after_an_inconsistent_variant(spark):
     item = "a farmer has 5 baskets and puts 5 apples into every one of them before he walks home"
     variant = item.replace("5", "3", 1).replace("5", "4")
@@ -217,6 +240,38 @@ GNU General Public License for more details."""
     assert all(r.sentence_ids == ["gpl-free", f"gpl-{version}-terms", "gpl-hope", "gpl-warranty"] for r in got)
 
 
+APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""
+LGPL_HEADER = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version."""
+MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
+
+@pytest.mark.parametrize("sign", ["", "# ", "// ", " * ", "-- ", ";; "])
+def test_headers_in_source_comments(spark, sign):
+    texts = ["\n".join((sign + line).rstrip() for line in text.split("\n")) for text in (APACHE_HEADER, LGPL_HEADER, MPL_HEADER)]
+    got = licenses.find_licenses(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [r.licenses for r in got] == [["Apache-2.0"], ["LGPL-2.1"], ["MPL-2.0"]]
+
+
+def test_own_license_rules(spark):
+    own = {"sentences": {"own": "use it as you like", "short": "go on"}, "rules": [("Own", ["own", "short"])]}
+    got = licenses.find_licenses(frame(spark, ["Use it as you like. Go on.", "Go on."]), **own).orderBy("doc_id").collect()
+    assert [(r.licenses, r.sentence_ids) for r in got] == [(["Own"], ["own", "short"]), ([], ["short"])]
+    assert licenses.find_licenses(frame(spark, ["This program is free software."])).first().sentence_ids == ["gpl-free"]
+
+
 def test_license_versions(spark):
     texts = {"This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
              "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
