@@ -289,3 +289,37 @@ def test_one_row_stays_of_repeated_documents(spark):
     docs = frame(spark, texts)
     kept = corpus_pipeline.drop_near_duplicates(spark, docs.union(docs).union(docs), "").collect()
     assert sorted((r.doc_id, r.text) for r in kept) == list(enumerate(texts))
+
+
+def test_versions_of_a_document_and_rows_without_id(spark):
+    import corpus_pipeline
+
+    texts = [" ".join(WORDS), " ".join(WORDS[::-1]), " ".join(WORDS[::2])]
+    docs = spark.createDataFrame([(1, texts[0], 5), (1, texts[1], 6), (None, texts[2], 7), (None, texts[2], 8), (3, None, 9)],
+                                 "doc_id long, text string, score int")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, min(texts[:2])), (None, texts[2]), (3, None)}
+
+
+def test_pipeline_keeps_columns_and_runs_on_empty_tables(spark, tmp_path):
+    import corpus_pipeline
+
+    rng = random.Random(3)
+    item = "which river flows past the seven mills of the old northern town in spring"
+    kinds = {0: "", 1: " you grumblefix", 2: ". " + item}
+    docs = [(i, f"{sentence(rng, 60)}{kinds[i % 3]}", "en", "mine", 0.25) for i in range(90)] + [(90, None, None, "mine", 0.5)]
+    docs.append((None, f"{sentence(rng, 60)}. {item}", "en", "mine", 0.5))
+    docs = spark.createDataFrame(docs, "doc_id long, text string, lang string, toxicity string, score double")
+    docs.write.parquet(str(tmp_path / "full" / "documents.parquet"))
+    docs.limit(0).write.parquet(str(tmp_path / "empty" / "documents.parquet"))
+    for name in ("full", "empty"):
+        spark.createDataFrame([(i, int(i % 3 == 1)) for i in range(90)], "doc_id long, toxic int").write.parquet(str(tmp_path / name / "labels.parquet"))
+        spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / name / "benchmark.parquet"))
+    left = spark.read.parquet(str(tmp_path / "full" / "documents.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, left, str(tmp_path / "full"))
+        assert left.columns == docs.columns
+    assert sorted((r.doc_id, r.toxicity, r.score) for r in left.collect()) == [(i, "mine", 0.25) for i in range(0, 90, 3)]
+    assert corpus_pipeline.run(spark, str(tmp_path / "full")).count() == 30
+    assert corpus_pipeline.run(spark, str(tmp_path / "empty")).count() == 0
