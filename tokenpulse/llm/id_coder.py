@@ -2,9 +2,9 @@
 
 Three predictions are mixed for every id: the id that last followed the two
 ids before it (order 2), the one that last followed the id before it (order 1),
-and the frequencies of all ids so far (order 0). Each of the first two gets a
-share of the range that follows how often predictions of its confidence were
-right; order 0 gets the rest.
+and the frequencies of all ids so far (order 0). An id's probability is the
+weighted sum of what the three give it. The weights are learned as well: they
+follow how often each prediction was right when both were as sure as now.
 
 A block is cut into lanes of equal length that advance together, so that one
 numpy operation codes an id of every lane, and all lanes teach one model. Every
@@ -25,9 +25,10 @@ import numpy as np
 MAGIC = 0x31444954
 LANES = 4096
 LEAST_LANE = 64
-SHARE_BITS = 16
 PAIR_SLOTS = 1 << 18
 CONFIDENCES = 8
+# Order 0 keeps at least this part of the range, so that every id can be coded.
+LEAST_SHARE = 128
 _WORD = np.uint64(32)
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -39,9 +40,8 @@ class _Model:
         self.vocabulary = vocabulary
         self.after = [np.zeros(PAIR_SLOTS, np.int64), np.zeros(vocabulary, np.int64)]
         self.trust = [np.zeros(PAIR_SLOTS, np.int64), np.zeros(vocabulary, np.int64)]
-        # Right and all predictions by order and confidence.
-        self.right = np.ones((2, CONFIDENCES), np.int64)
-        self.made = np.full((2, CONFIDENCES), 8, np.int64)
+        # By both confidences and whether both predict the same id: how often order 2, else order 1, else neither was right.
+        self.outcomes = np.ones((CONFIDENCES * CONFIDENCES * 2, 3), np.int64)
         self.counts = np.zeros(vocabulary, np.int64)
         self.recent: list[np.ndarray] = []
         self.step = 0
@@ -55,23 +55,40 @@ class _Model:
         self.ends = np.cumsum(self.widths)
         self.total = int(self.ends[-1])
 
-    def predict(self, before: np.ndarray, last: np.ndarray):
-        """The two predicted ids of each lane and the ends of their shares."""
+    def predict(self, before: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Mix the predictions for each lane; returns the size of each lane's whole range.
+
+        Order 0 has ``widths`` in the range, and each predicted id gets its weight on top.
+        """
         self.at = [(before * 40503 + last * 2654435) % PAIR_SLOTS, last]
         self.guess = [after[at] for after, at in zip(self.after, self.at)]
         self.sure = [trust[at] for trust, at in zip(self.trust, self.at)]
-        room = (1 << SHARE_BITS) - 64
-        shares = self.right * (room // 2) // self.made + 1
-        first = shares[0][self.sure[0]]
-        return self.guess[0], self.guess[1], first, first + shares[1][self.sure[1]]
+        self.case = (self.sure[0] * CONFIDENCES + self.sure[1]) * 2 + (self.guess[0] == self.guess[1])
+        neither = np.maximum(self.outcomes[:, 2], self.outcomes.sum(axis=1) // LEAST_SHARE + 1)
+        self.extra = [(self.outcomes[:, order] * self.total // neither)[self.case] for order in range(2)]
+        return self.total + self.extra[0] + self.extra[1]
+
+    def span(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and width of the ids in their lanes' ranges."""
+        width = self.widths[ids]
+        start = self.ends[ids] - width
+        for guess, extra in zip(self.guess, self.extra):
+            start += extra * (guess < ids)
+            width += extra * (guess == ids)
+        return start, width
+
+    def find(self, place: np.ndarray) -> np.ndarray:
+        """The ids at these places of the ranges: take out the extra widths, the smaller id's first."""
+        least = np.where(self.guess[0] <= self.guess[1], *self.extra)
+        for guess, extra in ((np.minimum(*self.guess), least), (np.maximum(*self.guess), sum(self.extra) - least)):
+            place = place - np.minimum(np.maximum(place - self.ends[guess] + self.widths[guess], 0), extra)
+        return np.searchsorted(self.ends, place, side="right")
 
     def learn(self, ids: np.ndarray) -> None:
-        for order in range(2):
-            hit = self.guess[order] == ids
-            sure = self.sure[order]
-            self.right[order] += np.bincount(sure[hit], minlength=CONFIDENCES)
-            self.made[order] += np.bincount(sure, minlength=CONFIDENCES)
-            at = self.at[order]
+        hits = [guess == ids for guess in self.guess]
+        outcome = np.where(hits[0], 0, np.where(hits[1], 1, 2))
+        self.outcomes += np.bincount(self.case * 3 + outcome, minlength=self.outcomes.size).reshape(-1, 3)
+        for order, (hit, sure, at) in enumerate(zip(hits, self.sure, self.at)):
             self.after[order][at] = np.where(hit | (sure > 1), self.guess[order], ids)
             self.trust[order][at] = np.where(hit, np.minimum(sure + 1, CONFIDENCES - 1), sure >> 1)
         self.recent.append(ids)
@@ -81,8 +98,13 @@ class _Model:
             self._refresh()
 
 
-def _settle(low: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Cut ranges that are too small for the next step; returns the lanes whose top word is settled."""
+def _narrow(low: np.ndarray, size: np.ndarray, unit: np.ndarray, start: np.ndarray, width: np.ndarray) -> np.ndarray:
+    """Narrow each lane's range to an id's part of it; returns the lanes whose top word is settled.
+
+    Ranges that are too small for the next step are cut.
+    """
+    low += unit * start.astype(np.uint64)
+    size[:] = unit * width.astype(np.uint64)
     small = np.flatnonzero(size <= _LOW)
     if len(small):
         at, width = low[small], size[small]
@@ -108,27 +130,14 @@ def encode_ids(ids: np.ndarray, vocabulary: int) -> bytes:
     low, size = np.zeros(lanes, np.uint64), np.full(lanes, 2 ** 64 - 1, np.uint64)
     owners, words = [], []
 
-    def put(lane, start, width, unit):
-        low[lane] += unit * start.astype(np.uint64)
-        size[lane] = unit * width.astype(np.uint64)
-        settled = _settle(low, size)
-        owners.append(settled)
-        words.append((low[settled] >> _WORD).astype(np.uint32))
-        low[settled] <<= _WORD
-
     every = np.arange(lanes)
     before = last = np.zeros(lanes, np.int64)
     for now in table:
-        second, first, a, b = model.predict(before, last)
-        by_pair, by_last = now == second, (now == first) & (now != second)
-        start = np.where(by_pair, 0, np.where(by_last, a, b))
-        width = np.where(by_pair, a, np.where(by_last, b - a, (1 << SHARE_BITS) - b))
-        put(every, start, width, size >> np.uint64(SHARE_BITS))
-        rest = np.flatnonzero(~(by_pair | by_last))
-        if len(rest):
-            own = now[rest]
-            width = model.widths[own]
-            put(rest, model.ends[own] - width, width, size[rest] // np.uint64(model.total))
+        unit = size // model.predict(before, last).astype(np.uint64)
+        settled = _narrow(low, size, unit, *model.span(now))
+        owners.append(settled)
+        words.append((low[settled] >> _WORD).astype(np.uint32))
+        low[settled] <<= _WORD
         model.learn(now)
         before, last = last, now
     for shift in (_WORD, np.uint64(0)):
@@ -154,35 +163,17 @@ def decode_ids(block: bytes) -> np.ndarray:
     model = _Model(vocabulary)
     low, size = np.zeros(lanes, np.uint64), np.full(lanes, 2 ** 64 - 1, np.uint64)
 
-    def take(lane, start, width, unit):
-        low[lane] += unit * start.astype(np.uint64)
-        size[lane] = unit * width.astype(np.uint64)
-        settled = _settle(low, size)
-        low[settled] <<= _WORD
-        value[settled] = (value[settled] << _WORD) | code[at[settled]]
-        at[settled] += 1
-
     steps = -(-count // lanes)
     table = np.zeros((steps, lanes), np.int64)
-    every = np.arange(lanes)
     before = last = np.zeros(lanes, np.int64)
     for step in range(steps):
-        second, first, a, b = model.predict(before, last)
-        unit = size >> np.uint64(SHARE_BITS)
-        place = np.minimum((value - low) // unit, np.uint64((1 << SHARE_BITS) - 1)).astype(np.int64)
-        by_pair, by_last = place < a, (place >= a) & (place < b)
-        now = np.where(by_pair, second, first)
-        take(every, np.where(by_pair, 0, np.where(by_last, a, b)),
-             np.where(by_pair, a, np.where(by_last, b - a, (1 << SHARE_BITS) - b)), unit)
-        rest = np.flatnonzero(place >= b)
-        if len(rest):
-            unit = size[rest] // np.uint64(model.total)
-            place = np.minimum((value[rest] - low[rest]) // unit, np.uint64(model.total - 1)).astype(np.int64)
-            own = np.searchsorted(model.ends, place, side="right")
-            now[rest] = own
-            width = model.widths[own]
-            take(rest, model.ends[own] - width, width, unit)
-        table[step] = now
+        whole = model.predict(before, last).astype(np.uint64)
+        unit = size // whole
+        now = table[step] = model.find(np.minimum((value - low) // unit, whole - np.uint64(1)).astype(np.int64))
+        settled = _narrow(low, size, unit, *model.span(now))
+        low[settled] <<= _WORD
+        value[settled] = (value[settled] << _WORD) | code[at[settled]]
+        at[settled] += 1
         model.learn(now)
         before, last = last, now
     ids = np.ascontiguousarray(table.T).reshape(-1)[:count]
