@@ -201,6 +201,22 @@ def test_token_files_hold_all_ids_in_order(spark, tmp_path):
         start += len(ids)
 
 
+def test_pieces_of_any_letter_equal_the_library():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = token_ids.PieceTokenizer(file.read())
+    letters = [chr(c) for c in itertools.chain(range(0xD800), range(0xE000, 0x20000, 3))]
+    for at in range(0, len(letters), 500):
+        text = "".join(f"a{c}b 1{c} {c}{c}\n" for c in letters[at:at + 500]) + "they'll <|endoftext|>  "
+        assert tokenizer.encode(text).tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_mixing_gains_on_plain_frequencies():
+    # 2,000 equally frequent ids take 11 bits each by their frequencies; they mostly follow one another here.
+    rng = np.random.default_rng(1)
+    ids = np.concatenate([np.arange(s, s + 20) for s in rng.integers(0, 100, 5000) * 20])
+    assert len(id_coder.encode_ids(ids, 2000)) * 8 < 11 / 2 * len(ids)
+
+
 @pytest.mark.parametrize("count,vocabulary", [(0, 10), (1, 1), (63, 2), (500, 300), (20_000, 50_257)])
 def test_range_coder_round_trip_and_damage(count, vocabulary):
     ids = np.minimum(np.random.default_rng(count).zipf(1.4, count), vocabulary) - 1

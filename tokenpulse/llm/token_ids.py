@@ -8,11 +8,13 @@ survive lost executors; each row holds one self-contained block of
 
 from __future__ import annotations
 
+import json
 import zlib
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,56 +25,53 @@ from tokenpulse.llm.joins import broadcast_if_few
 END_ID = 0
 # A block is closed at the end of the document that brings it to this many ids.
 BLOCK_IDS = 1 << 20
-# Distinct words whose ids a worker keeps.
-TABLE_WORDS = 400_000
-LONGEST_WORD = 64
+# Distinct pieces of text whose ids a worker keeps.
+TABLE_PIECES = 500_000
+LONGEST_PIECE = 64
 BROADCAST_BLOCKS = 500_000
 
 
-class WordTokenizer:
-    """Encodes texts as the tokenizer itself does, with a table of known words.
+# How byte-level tokenizers first cut a text; no token reaches across such a cut.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-    A byte-level tokenizer splits at a single space between two words, so what
-    stands between such spaces has ids of its own. Texts in which a space meets
-    other white space are encoded whole.
+
+class PieceTokenizer(dict):
+    """Encodes texts as the tokenizer itself does, with a table from known pieces to their ids.
+
+    Tokenizers that change texts first, or cut them in another way, encode each text whole.
     """
 
     def __init__(self, definition: str):
+        super().__init__()
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         # Strings that look like special tokens are ordinary text here.
         self.tokenizer.encode_special_tokens = True
-        self.table: dict[str, bytes] = {}
         self.vocabulary = self.tokenizer.get_vocab_size()
+        parts = json.loads(definition)
+        first = parts.get("pre_tokenizer") or {}
+        byte_level = first.get("type") == "ByteLevel" and first.get("use_regex", True) and not first.get("add_prefix_space")
+        self.pieces = regex.compile(PIECES).findall if byte_level and not parts.get("normalizer") else None
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def _word(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
-            return b""
-        ids = self._ids(" " + word)
-        if len(word) <= LONGEST_WORD:
-            if len(self.table) >= TABLE_WORDS:
-                self.table.clear()
-            self.table[word] = ids
+    def __missing__(self, piece: str) -> bytes:
+        ids = self._ids(piece)
+        if len(piece) <= LONGEST_PIECE:
+            if len(self) >= TABLE_PIECES:
+                self.clear()
+            self[piece] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:
-        first, *words = text.split(" ")
-        if words and (not first or first[-1].isspace()):
-            return np.frombuffer(self._ids(text), "<u4")
-        known = self.table.get
-        parts = [known(w) or self._word(w) for w in words]
-        if b"" in parts:
-            return np.frombuffer(self._ids(text), "<u4")
-        return np.frombuffer(b"".join([self._ids(first), *parts]), "<u4")
+        return np.frombuffer(b"".join([self[p] for p in self.pieces(text)]) if self.pieces else self._ids(text), "<u4")
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(shared) -> WordTokenizer:
-    return WordTokenizer(shared.value)
+def _tokenizer(shared) -> PieceTokenizer:
+    return PieceTokenizer(shared.value)
 
 
 def _block_rows(shared):
