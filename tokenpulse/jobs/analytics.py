@@ -8,7 +8,7 @@ from tokenpulse import schemas as S
 from tokenpulse.jobs import outputs
 from tokenpulse.jobs.inputs import stored_clickstream, stored_conversions, stored_registrations
 from tokenpulse.operators import alerts, fraud, spikes, visits
-from tokenpulse.plans import business, rollups
+from tokenpulse.plans import business, rollups, site_figures
 from tokenpulse.session import work_dir
 
 CE_ROLLUP = ["event_id", "session_id", "user_id", "timestamp", "event_type", "ico_website_id",
@@ -84,3 +84,19 @@ def fraud_pattern_detection(spark: SparkSession, base: str) -> DataFrame:
 def revenue_metrics_view(spark: SparkSession, base: str) -> DataFrame:
     business.revenue_metrics(stored_conversions(spark, base, CONV_ROLLUP))
     return spark.sql("SELECT * FROM revenue_metrics")
+
+
+def ab_test_results(spark: SparkSession, base: str) -> DataFrame:
+    return site_figures.ab_test_results(stored_registrations(spark, base, ["user_id"]),
+                                        stored_conversions(spark, base, ["user_id", "conversion_type", "amount_usd"]))
+
+
+def site_daily_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Store the daily table; a rerun replaces the days that it covers."""
+    rows = site_figures.site_daily_kpis(
+        stored_clickstream(spark, base, ["session_id", "timestamp", "event_type", "ico_website_id"]),
+        stored_registrations(spark, base, ["user_id", "timestamp", "ico_website_id"]),
+        stored_conversions(spark, base, ["user_id", "timestamp", "conversion_type", "amount_usd"]))
+    table = outputs.stored_table(spark, "site_daily_kpis")
+    rows.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table)
+    return spark.read.schema(rows.schema).parquet(table).select(*rows.columns)

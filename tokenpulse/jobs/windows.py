@@ -46,3 +46,7 @@ def site_window_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def segment_metrics_5min(spark: SparkSession, base: str) -> DataFrame:
     return windows.segment_metrics_5min(stored_clickstream(spark, base, CE_WINDOW))
+
+
+def arrival_window_gap(spark: SparkSession, base: str) -> DataFrame:
+    return windows.arrival_window_gap(stored_clickstream(spark, base, ["timestamp", "created_at", "ico_website_id"]))

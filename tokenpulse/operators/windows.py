@@ -52,6 +52,24 @@ def events_per_minute(ce: DataFrame) -> DataFrame:
                     F.col("n").cast("double").alias("metric_value"), SITE))
 
 
+def arrival_window_gap(ce: DataFrame, size_minutes: int = 5) -> DataFrame:
+    """Events that arrived in each site's window, against those that happened in it.
+
+    A job that counts by arrival time reports the first, although late events
+    belong to earlier windows. Every event is counted in one pass, in the one or
+    two windows that it touches; without a timestamp it only arrives.
+    """
+    arrived, happened = (floor_to(F.col(c), size_minutes * 60) for c in ("created_at", "timestamp"))
+    touched = F.explode(F.expr(
+        "if(arrived <=> happened, array(struct(arrived AS window_start, 1 AS a, 1 AS h)), "
+        "filter(array(struct(arrived AS window_start, 1 AS a, 0 AS h), struct(happened AS window_start, 0 AS a, 1 AS h)), w -> w.window_start IS NOT NULL))"))
+    counts = (ce.select(F.coalesce(F.col(SITE), F.lit(0)).alias(SITE), arrived.alias("arrived"), happened.alias("happened"))
+              .select(SITE, touched.alias("w")).groupBy("w.window_start", SITE)
+              .agg(F.sum("w.a").alias("arrived_events"), F.sum("w.h").alias("happened_events"),
+                   F.sum(F.col("w.a") * F.col("w.h")).alias("on_time_events")))
+    return _with_end(counts, size_minutes)
+
+
 def site_window_metrics(ce: DataFrame, size_minutes: int = 5) -> DataFrame:
     """Events, distinct sessions and users, page views and mean non-zero load time."""
     w = windowed(ce, size_minutes)
@@ -229,6 +247,17 @@ def _with_windows(size: int, body: str) -> str:
     return f"WITH {STORED_CLICKSTREAM_CTE}, {_windowed_sql(size)}\n{body}"
 
 
+ARRIVAL_WINDOW_GAP_SQL = f"""
+WITH {STORED_CLICKSTREAM_CTE},
+w AS (SELECT coalesce(ico_website_id, 0) AS site, time_bucket(INTERVAL 5 MINUTES, created_at, TIMESTAMP '2000-01-01') AS a,
+             time_bucket(INTERVAL 5 MINUTES, timestamp, TIMESTAMP '2000-01-01') AS h FROM ce),
+b AS (SELECT a AS window_start, site, 1 AS arrived, 0 AS happened, CAST(a IS NOT DISTINCT FROM h AS INT) AS on_time FROM w WHERE a IS NOT NULL
+      UNION ALL SELECT h, site, 0, 1, 0 FROM w WHERE h IS NOT NULL)
+SELECT window_start, window_start + INTERVAL 5 MINUTES AS window_end, site AS ico_website_id, CAST(sum(arrived) AS BIGINT) AS arrived_events,
+       CAST(sum(happened) AS BIGINT) AS happened_events, CAST(sum(on_time) AS BIGINT) AS on_time_events
+FROM b GROUP BY window_start, site
+"""
+
 EVENTS_PER_MINUTE_SQL = _with_windows(1, """
 SELECT window_end AS timestamp, 'events_per_minute' AS metric_name,
        CAST(count(*) AS DOUBLE) AS metric_value, site AS ico_website_id
