@@ -3,7 +3,9 @@
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tokenpulse.llm import phrases
@@ -47,3 +49,18 @@ def test_phrases_equal_counting(spark, monkeypatch, longest, top, block):
 
 def test_phrases_of_an_empty_table(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_memory_holds_few_blocks_and_phrases_at_once(spark, monkeypatch, tmp_path):
+    """However many blocks a task writes, a file has a few; phrases travel as lists, in parts that follow the corpus."""
+    monkeypatch.setattr(phrases, "work_dir", lambda _, name: f"{tmp_path}/{name}")
+    monkeypatch.setattr(phrases, "PART_WORDS", 100)
+    rng = random.Random(1)
+    rows = [(f"l{i % 30}", " ".join(rng.choice(WORDS) for _ in range(40))) for i in range(300)]
+    docs = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+    got = phrases.mine_phrases(docs, least=3).collect()
+    assert {tuple(r) for r in got} == mined_by_counting(rows, 3, 4, 2000)
+    files = {name: [pq.read_metadata(f).num_rows for f in Path(tmp_path, name).glob("*.parquet")] for name in ("words", "occurrences-2")}
+    assert sum(files["words"]) == 30 and max(files["words"] + files["occurrences-2"]) <= 8
+    answers = spark.read.parquet(f"{tmp_path}/answers-2").where("block IS NOT NULL")
+    assert answers.select("part").distinct().count() > 100 and answers.groupBy("block", "part").count().where("count > 1").isEmpty()
