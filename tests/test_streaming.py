@@ -300,3 +300,26 @@ def test_compacted_versions_equal_the_latest_view(spark):
     compacted = compact_versions(spark, f"{root}/wh/events_per_minute",
                                  ["timestamp", "ico_website_id"], f"{root}/compacted")
     assert rows(spark.read.parquet(compacted)) == rows(metrics.read_per_minute(spark, f"{root}/wh"))
+
+
+def test_summaries_are_computed_once_for_touched_cells_only(spark):
+    root = tempfile.mkdtemp(prefix="tokenpulse-once-")
+    sent = {}
+
+    def batch(number, *events):
+        # Events made up for the test: (id, minute, site).
+        df = spark.createDataFrame([(i, minute, site, number) for i, minute, site in events], "event_id string, minute int, ico_website_id int, kafka_offset long") \
+            .selectExpr("*", "timestamp'2026-03-01 10:00:00Z' + make_dt_interval(0, 0, minute) AS timestamp", "'s' AS session_id", "'u' AS user_id",
+                        "'page_view' AS event_type", "'DE' AS country", "'mobile' AS device_type", "1.5D AS page_load_time",
+                        "timestamp'2026-03-01 12:00:00Z' AS created_at", "0 AS kafka_partition", "repeat('x', 100) AS user_agent")
+        metrics.summaries_batch(spark, df, number, f"{root}/wh", publish=lambda out, b: sent.update({b: rows(out)}))
+
+    batch(0, ("a", 1, 1), ("b", 2, 2), ("c", 7, 1))
+    batch(1, ("d", 3, 1))
+    written = spark.read.parquet(f"{root}/wh/window_summaries")
+    for number in (0, 1):
+        # Their time of processing is equal too, so they were not computed again.
+        assert sent[number] == rows(written.filter(f"batch_id = {number}").drop("batch_id"))
+    again = written.filter("batch_id = 1").select("size_minutes", "ico_website_id", "total_events").collect()
+    assert {tuple(r) for r in again} == {(5, 1, 2), (15, 1, 3), (60, 1, 3)} and len(again) == 3
+    assert "user_agent" not in spark.read.parquet(f"{root}/wh/event_store").columns
