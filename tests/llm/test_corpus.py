@@ -210,6 +210,28 @@ def test_pieces_of_any_letter_equal_the_library():
         assert tokenizer.encode(text).tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_are_cut_as_the_library_cuts_them(monkeypatch):
+    monkeypatch.setattr(token_ids, "TABLE_TEXTS", 40)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = token_ids.PieceTokenizer(file.read())
+    # Random texts, made up to hold every kind of white space beside every kind of sign.
+    signs = np.array([" ", " ", " ", "\n", "\t", "\x1c", "\x85", "\u00a0", "\u3000", "a", "B", "'s", "7", "²", "_", ",", "é", "漢", "Ⅷ", "🙂"])
+    rng = np.random.default_rng(3)
+    for size in range(1200):
+        text = "".join(rng.choice(signs, size % 40))
+        assert tokenizer.encode(text).tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_words_in_use_are_tokenized_once(monkeypatch):
+    monkeypatch.setattr(token_ids, "TABLE_TEXTS", 10)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = token_ids.PieceTokenizer(file.read())
+    made, make = [], tokenizer.word_ids.make
+    tokenizer.word_ids.make = lambda word: made.append(word) or make(word)
+    tokenizer.encode(" " + " ".join(f"often, rare{n}" for n in range(100)))
+    assert made.count("often,") == 1 and len(made) == 101
+
+
 def test_mixing_gains_on_plain_frequencies():
     # 2,000 equally frequent ids take 11 bits each by their frequencies; they mostly follow one another here.
     rng = np.random.default_rng(1)
@@ -226,6 +248,12 @@ def test_range_coder_round_trip_and_damage(count, vocabulary):
         id_coder.decode_ids(block[:-1] + bytes([block[-1] ^ 1]))
 
 
+def test_range_coder_with_ranges_beyond_32_bits(monkeypatch):
+    monkeypatch.setattr(id_coder, "LEAST_SHARE", 1 << 20)
+    ids = np.minimum(np.random.default_rng(5).zipf(1.4, 5000), 3000) - 1
+    assert (id_coder.decode_ids(id_coder.encode_ids(ids, 3000)) == ids).all()
+
+
 def test_languages(spark):
     rows = [(i, t * 3, lang) for i, (t, lang) in enumerate([("the cat and the dog ", "en"), ("der Hund und die Katze ", "de")] * 10)]
     model = language_id.train_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))

@@ -9,7 +9,9 @@ survive lost executors; each row holds one self-contained block of
 from __future__ import annotations
 
 import json
+import re
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -25,24 +27,64 @@ from tokenpulse.llm.joins import broadcast_if_few
 END_ID = 0
 # A block is closed at the end of the document that brings it to this many ids.
 BLOCK_IDS = 1 << 20
-# Distinct pieces of text whose ids a worker keeps.
-TABLE_PIECES = 500_000
-LONGEST_PIECE = 64
+# A worker's tables of words and of pieces each keep the ids of up to twice this many, with the latest used among them.
+TABLE_TEXTS = 300_000
+LONGEST_TEXT = 64
 BROADCAST_BLOCKS = 500_000
 
 
 # How byte-level tokenizers first cut a text; no token reaches across such a cut.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The same cuts for Python's own, faster expressions, whose classes differ in some characters.
+PLAIN_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
+PLAIN_CLASSES = ((r"[^\W\d_]", r"\p{L}"), (r"\d", r"\p{N}"), (r"\s", r"\s"))
+# A space with a word after it always starts a piece.
+WORD_START = re.compile(r" (?=\S)")
+OTHER_SPACE = re.compile(r" (?!\S)")
 
 
-class PieceTokenizer(dict):
-    """Encodes texts as the tokenizer itself does, with a table from known pieces to their ids.
+def _piece_finder():
+    """A function that cuts a text by ``PIECES``."""
+    signs = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x10000))))
+    apart = set().union(*(set(re.findall(plain, signs)) ^ set(regex.findall(exact, signs)) for plain, exact in PLAIN_CLASSES))
+    differs = re.compile(f"[{re.escape(''.join(sorted(apart)))}\U00010000-\U0010FFFF]").search
+    plain, exact = re.compile(PLAIN_PIECES).findall, regex.compile(PIECES).findall
+    return lambda text: exact(text) if differs(text) else plain(text)
+
+
+def _byte_signs() -> dict[int, str]:
+    """The visible character that stands for each byte in the vocabulary of a byte-level tokenizer."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(0x100) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(0x100 + n) for n, b in enumerate(hidden)}
+
+
+class _IdTable(dict):
+    """Ids of short texts by text; unknown ones are made by a function."""
+
+    def __init__(self, make):
+        super().__init__()
+        self.make, self.earlier = make, {}
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self.earlier.get(text)
+        if ids is None:
+            ids = self.make(text)
+        if len(text) <= LONGEST_TEXT:
+            if len(self) >= TABLE_TEXTS:
+                self.earlier = dict(self)
+                self.clear()
+            self[text] = ids
+        return ids
+
+
+class PieceTokenizer:
+    """Encodes texts as the tokenizer itself does, with tables from known words and pieces to their ids.
 
     Tokenizers that change texts first, or cut them in another way, encode each text whole.
     """
 
     def __init__(self, definition: str):
-        super().__init__()
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -52,21 +94,25 @@ class PieceTokenizer(dict):
         parts = json.loads(definition)
         first = parts.get("pre_tokenizer") or {}
         byte_level = first.get("type") == "ByteLevel" and first.get("use_regex", True) and not first.get("add_prefix_space")
-        self.pieces = regex.compile(PIECES).findall if byte_level and not parts.get("normalizer") else None
+        whole = any(parts.get(p) for p in ("normalizer", "truncation", "padding")) \
+            or not all(t["special"] for t in parts.get("added_tokens") or [])
+        self.pieces = _piece_finder() if byte_level and not whole else None
+        self.model, self.signs = self.tokenizer.model, _byte_signs()
+        self.piece_ids = _IdTable(self._piece)
+        self.word_ids = _IdTable(lambda word: self._by_piece(" " + word))
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    def _piece(self, piece: str) -> bytes:
+        tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.signs))
+        return array("I", [t.id for t in tokens]).tobytes()
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._ids(piece)
-        if len(piece) <= LONGEST_PIECE:
-            if len(self) >= TABLE_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
+    def _by_piece(self, text: str) -> bytes:
+        return b"".join(map(self.piece_ids.__getitem__, self.pieces(text)))
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join([self[p] for p in self.pieces(text)]) if self.pieces else self._ids(text), "<u4")
+        if not self.pieces:
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        start, *words = WORD_START.split(text) if OTHER_SPACE.search(text) else text.split(" ")
+        return np.frombuffer(b"".join([self._by_piece(start), *map(self.word_ids.__getitem__, words)]), "<u4")
 
 
 @lru_cache(maxsize=1)
